@@ -70,3 +70,15 @@ def weekly_top_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("week").orderBy(F.desc("asked"), F.asc("question"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= TOP_QUESTIONS).select("week", "rank", "question", "asked"))
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return.
+UPLOAD_LOAD_LAG_SQL = """
+SELECT s.upload_id, count(*)::BIGINT AS rows, min(s.loaded_at) AS first_loaded,
+       max(s.loaded_at) AS last_loaded,
+       max(epoch_us(s.loaded_at) - epoch_us(u.uploaded_at)) / 1e6 AS max_lag,
+       count(*) FILTER (WHERE (epoch_us(s.loaded_at) - epoch_us(u.uploaded_at)) / 1e6 > 3600)::BIGINT
+         AS late_rows
+FROM sheet_rows s JOIN uploads u USING (upload_id)
+GROUP BY s.upload_id
+"""
