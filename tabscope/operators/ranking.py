@@ -26,17 +26,31 @@ _SLICE = "_slice_total"
 
 
 def _local_running_totals(group_cols: list[str]):
+    """Per partition, the weight of earlier rows of the same group.
+
+    Rows arrive sorted by (group, order) within the partition; batches are
+    processed one at a time, carrying the running sum of the last group seen
+    into the next batch, so memory stays at one Arrow batch.
+    """
     def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        # rows arrive sorted by (group, order) within the partition
-        w = pdf[_W].astype("int64")
-        grouped = w.groupby([pdf[g] for g in group_cols], sort=False, dropna=False)
-        pdf[_LOCAL] = (grouped.cumsum() - w).astype("int64")
-        pdf[_SLICE] = grouped.transform("sum").astype("int64")
-        yield pdf
+        carry_key, carry_sum = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            w = pdf[_W].astype("int64")
+            keys = list(zip(*[pdf[g] for g in group_cols]))
+            grouped = w.groupby([pdf[g] for g in group_cols], sort=False, dropna=False)
+            before = (grouped.cumsum() - w).astype("int64")
+            if carry_key is not None:
+                first_run = pd.Series([k == carry_key for k in keys], index=pdf.index)
+                before = before + first_run.astype("int64") * carry_sum
+            pdf[_LOCAL] = before
+            last = keys[-1]
+            last_rows = pd.Series([k == last for k in keys], index=pdf.index)
+            in_batch = int(w[last_rows].sum())
+            carry_sum = carry_sum + in_batch if last == carry_key else in_batch
+            carry_key = last
+            yield pdf
     return run
 
 
@@ -63,11 +77,10 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[Column
     ranged = (base.repartitionByRange(n, *sort_keys)
               .sortWithinPartitions(*sort_keys)
               .withColumn(_PID, F.spark_partition_id()))
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType()),
-                                                      T.StructField(_SLICE, T.LongType())])
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType())])
     shared_dir(spark)  # fail early with a clear message when no shared folder is named
     local = ranged.mapInPandas(_local_running_totals(group_cols), out_schema).checkpoint(eager=True)
-    slices = local.groupBy(_PID, *group_cols).agg(F.max(_SLICE).alias(_SLICE))
+    slices = local.groupBy(_PID, *group_cols).agg(F.max(F.col(_LOCAL) + F.col(_W)).alias(_SLICE))
     by_group = Window.partitionBy(*group_cols)
     slices = (slices
               .withColumn("_slice_offset",
@@ -76,7 +89,7 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[Column
                               F.lit(0)))
               .withColumn(total_col, F.sum(_SLICE).over(by_group))
               .drop(_SLICE))
-    joined = local.drop(_SLICE).join(slices, on=[_PID, *group_cols], how="inner")
+    joined = local.join(slices, on=[_PID, *group_cols], how="inner")
     return (joined
             .withColumn(before_col, (F.col("_slice_offset") + F.col(_LOCAL)).cast("long"))
             .drop(_PID, _LOCAL, "_slice_offset", _W))

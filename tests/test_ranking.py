@@ -35,3 +35,20 @@ def test_running_total_numbers_rows_within_groups(spark):
     expected = out.groupby("g").cumcount()
     assert (out["b"].to_numpy() == expected.to_numpy()).all()
     assert (out["n"] == out.groupby("g")["t"].transform("size")).all()
+
+
+def test_running_total_across_many_small_batches(spark):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"g": rng.integers(0, 4, 3000), "t": rng.permutation(3000),
+                        "w": rng.integers(1, 4, 3000)})
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        out = running_total(spark.createDataFrame(pdf), ["g"], ["t"], weight=F.col("w"),
+                            before_col="b", total_col="n").toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    out = out.sort_values(["g", "t"])
+    expected = out.groupby("g")["w"].cumsum() - out["w"]
+    assert (out["b"].to_numpy() == expected.to_numpy()).all()
+    assert (out["n"] == out.groupby("g")["w"].transform("sum")).all()
