@@ -52,10 +52,11 @@ def _closing_brace(text: Column, start: Column) -> Column:
 def _single_object(cand: Column) -> Column:
     """True when the candidate is exactly one JSON object without duplicate keys."""
     starts = F.substring(cand, 1, 1) == "{"
-    closes_at_end = _closing_brace(cand, F.lit(1)) == F.length(cand)
     parsed = F.try_parse_json(cand)
-    return (starts & F.coalesce(closes_at_end, F.lit(False)) & parsed.isNotNull()
-            & (F.schema_of_variant(parsed).startswith("OBJECT")))
+    is_object = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
+    # the character scan is the expensive test: it runs only for candidates that parse
+    closes_at_end = F.when(starts & is_object, _closing_brace(cand, F.lit(1)) == F.length(cand))
+    return F.coalesce(closes_at_end, F.lit(False))
 
 
 def candidates(text: Column) -> list[tuple[str, Column]]:
@@ -71,11 +72,18 @@ def candidates(text: Column) -> list[tuple[str, Column]]:
     return [("direct", direct), ("fence", fence), ("balanced", balanced), ("span", span)]
 
 
+def _parses_as_object(cand: Column) -> Column:
+    parsed = F.try_parse_json(cand)
+    return parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
+
+
 def recover_json(text: Column) -> Column:
     """struct<method string, json string>: the winning rule and candidate, or nulls."""
     result = F.struct(F.lit(None).cast("string").alias("method"), F.lit(None).cast("string").alias("json"))
     for name, cand in reversed(candidates(text)):
-        ok = cand.isNotNull() & F.coalesce(_single_object(cand), F.lit(False))
+        # the balanced block closes at its own end by construction: parsing is the whole test
+        test = _parses_as_object(cand) if name == "balanced" else _single_object(cand)
+        ok = cand.isNotNull() & F.coalesce(test, F.lit(False))
         result = F.when(ok, F.struct(F.lit(name).alias("method"), cand.alias("json"))).otherwise(result)
     empty = text.isNull() | (text == "")
     return F.when(empty, F.struct(F.lit(None).cast("string").alias("method"),

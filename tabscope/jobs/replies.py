@@ -12,7 +12,7 @@ from tabscope.tables import read_table
 
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "llm_replies")
+    return R.spread_for_cpu(read_table(spark, base_dir, "llm_replies"))
 
 
 def extract_json(spark: SparkSession, base_dir: str) -> DataFrame:
