@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tabscope.functions.dates import seconds_between
 from tabscope.operators import replies as R
 from tabscope.operators.ranking import exact_quantiles
-from tabscope.tables import read_table
+from tabscope.tables import read_table, spread_for_cpu
 
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.spread_for_cpu(read_table(spark, base_dir, "llm_replies"))
+    return spread_for_cpu(read_table(spark, base_dir, "llm_replies"))
 
 
 def extract_json(spark: SparkSession, base_dir: str) -> DataFrame:

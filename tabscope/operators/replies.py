@@ -17,15 +17,6 @@ REQUIRED_KEYS = {
 }
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer
-    partitions than cores, so CPU-heavy per-row expressions use every core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_recovered(replies: DataFrame, text: str = "text") -> DataFrame:
     """Add ``method`` and ``json`` (the recovered object text, or nulls)."""
     rec = recover_json(F.col(text))

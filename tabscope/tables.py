@@ -23,5 +23,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer
+    partitions than cores (a file with one row group is read by one task), so
+    CPU-heavy per-row expressions use every core. Large inputs already have
+    many partitions and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sheet_rows")
