@@ -32,3 +32,26 @@ def test_upload_registration(spark, data_dir):
         if not ok:
             assert r.reason == ("unsupported_type" if ext not in ("csv", "xlsx", "xls") else "too_large")
             assert r.row_count != r.row_count or r.row_count is None
+
+
+def test_describe_all_matches_pandas(spark, data_dir):
+    import os
+
+    import numpy as np
+    import pandas as pd
+
+    from tabscope.jobs.statistics import describe_all
+    base = os.path.join(data_dir, "sf0.001")
+    got = describe_all(spark, base).toPandas().set_index(["upload_id", "column_name", "stat"])
+    rows = pd.read_parquet(f"{base}/sheet_rows.parquet")
+    for uid, part in list(rows.groupby("upload_id"))[:10]:
+        prod = part["product"].dropna()
+        counts = prod.value_counts()
+        top = sorted(counts[counts == counts.max()].index)[0] if len(counts) else None
+        assert got.loc[(uid, "product", "count"), "num_value"] == len(prod)
+        assert got.loc[(uid, "product", "unique"), "num_value"] == prod.nunique()
+        assert got.loc[(uid, "product", "top"), "text_value"] == top
+        sales = part["sales"].replace([np.inf, -np.inf], np.nan).dropna()
+        if len(sales) > 1:
+            assert np.isclose(got.loc[(uid, "sales", "50%"), "num_value"], sales.quantile(0.5))
+            assert np.isclose(got.loc[(uid, "sales", "std"), "num_value"], sales.std())
