@@ -55,3 +55,26 @@ def test_describe_all_matches_pandas(spark, data_dir):
         if len(sales) > 1:
             assert np.isclose(got.loc[(uid, "sales", "50%"), "num_value"], sales.quantile(0.5))
             assert np.isclose(got.loc[(uid, "sales", "std"), "num_value"], sales.std())
+
+
+def test_findings_pick_emptiest_column_and_most_outliers(spark, scratch):
+    import pandas as pd
+
+    from tabscope.jobs.quality import findings
+    n = 20
+    pdf = pd.DataFrame({
+        "upload_id": [7] * n, "row_no": list(range(n)),
+        "order_date": ["2024-01-%02d" % (i + 1) for i in range(n)],
+        "product": ["p"] * n, "category": ["c"] * n,
+        "region": [None] * 9 + ["North"] * 11,                    # 45% empty: drop_column
+        "sales": [float(10 + i) for i in range(n - 3)] + [1000.0, 2000.0, 3000.0],  # three outliers
+        "quantity": list(range(n)), "discount": [0.1] * n,
+        "profit": [float(i) for i in range(n)], "customer_age": [30 + i for i in range(n)],
+        "rating": [4.0] * n, "note": ["x"] * n,
+        "loaded_at": pd.Timestamp("2024-02-01")})
+    spark.createDataFrame(pdf).write.parquet(f"{scratch}/sheet_rows.parquet")
+    got = {r["category"]: r for r in findings(spark, scratch).collect()}
+    assert (got["recommendation"]["subject"], got["recommendation"]["action"],
+            got["recommendation"]["metric_value"]) == ("region", "drop_column", 45.0)
+    assert (got["anomaly"]["subject"], got["anomaly"]["metric_value"]) == ("sales", 3.0)
+    assert got["pattern"]["subject"] in {"customer_age~profit", "customer_age~quantity", "profit~quantity"}
