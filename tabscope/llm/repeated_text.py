@@ -219,41 +219,61 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .groupBy("key", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
-    """Cut every byte covered by a ``length``-byte string that starts anywhere else in the corpus too.
-
-    Texts are taken as UTF-8 bytes, null as empty; strings never cross texts but may
-    overlap in one. All occurrences go, the first included. Returns one row per input
-    row: id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the
-    remaining bytes joined. Texts shorter than ``length`` stay whole. Repeated rows are
-    repeats of each other, whatever their ids.
-    """
+def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, as_text: bool) -> DataFrame:
+    """``docs`` without the text column but with n_bytes, n_removed, n_spans and what is kept."""
 
     def remove(batches):
         for batch in batches:
             columns = [], [], [], []
-            for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 data = (text or "").encode()
-                cover = np.zeros(len(data) + 1, np.int32)
+                rest, spans = data, 0
                 if runs:
+                    cover = np.zeros(len(data) + 1, np.int32)
                     np.add.at(cover, runs[::2], 1)
                     np.add.at(cover, np.array(runs[1::2]) + length, -1)
-                gone = np.cumsum(cover)[:-1] > 0
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
-                rest = np.frombuffer(data, np.uint8)[~gone].tobytes() if runs else data
-                for column, value in zip(columns, (len(data), len(data) - len(rest), len(edges) // 2, rest)):
+                    gone = np.cumsum(cover)[:-1] > 0
+                    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
+                    rest = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                row = len(data), len(data) - len(rest), spans, rest.decode("utf-8", "ignore") if as_text else rest
+                for column, value in zip(columns, row, strict=True):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    keyed = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"),
-                        F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    spans = repeated_spans(keyed.select("key", "digest", "text"), length)
-    return (keyed.join(spans, ["key", "digest"], "left").select("id", "text", "runs")
-            .mapInArrow(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("id", id_col))
+                [*batch.columns[2:], *(pa.array(c, pa.int64()) for c in columns[:3]),
+                 pa.array(columns[3], pa.string() if as_text else pa.binary())],
+                [*batch.schema.names[2:], *added])
+
+    added = ["__bytes", "__removed", "__spans", "__kept"]
+    others = [c for c in docs.columns if c != text_col]
+    keyed = docs.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("__key"),
+                        F.xxhash64(text_col).alias("__digest"), F.col(text_col).alias("__text"), *others)
+    spans = repeated_spans(keyed.select(F.col("__key").alias("key"), F.col("__digest").alias("digest"),
+                                        F.col("__text").alias("text")), length)
+    joined = keyed.join(spans.toDF("__key", "__digest", "__runs"), ["__key", "__digest"], "left")
+    schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema),
+              *(f"{c} long" for c in added[:3]), f"__kept {'string' if as_text else 'binary'}"]
+    return joined.select("__text", "__runs", *others).mapInArrow(remove, ", ".join(schema))
+
+
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+    """Cut every byte covered by a ``length``-byte string that starts anywhere else in the corpus too.
+
+    Texts are taken as UTF-8 bytes, null as empty; strings never cross texts but may
+    overlap in one. All occurrences go, the first included. Returns one row per input
+    row: id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the
+    remaining bytes joined. Texts shorter than ``length`` stay whole. Repeated rows are
+    repeats of each other, whatever their ids.
+    """
+    return _remove(docs.select(id_col, text_col), id_col, text_col, length, False).toDF(
+        id_col, "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+    """``docs``, all rows and columns, with what remove_repeated leaves of each text.
+
+    Characters that a cut has split go too.
+    """
+    return _remove(docs, id_col, text_col, length, True).withColumnRenamed("__kept", text_col).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

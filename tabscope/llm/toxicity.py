@@ -158,6 +158,12 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, that are not predicted toxic; rows without an id stay."""
+    scored = score_toxicity(docs, labels.where(~held_out(id_col)), id_col, text_col)
+    return docs.join(scored.where("predicted = 1").select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+
+
 def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the labels is held out from training."""
     read = lambda name: spark.read.parquet(f"{base_dir}/{name}.parquet")
