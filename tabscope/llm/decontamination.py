@@ -1,14 +1,16 @@
 """Find benchmark items that leaked into training texts.
 
 The test items form an inverted index with BM25 weights. Each passage of every
-document is a query; block-max WAND retrieves all items above a threshold and
-skips the others by upper bounds. For retrieved items the document must also
-hold most of the question's and of the answer's word runs.
+document is a query, and block-max WAND retrieves all items above a threshold.
+Most passages end before that: upper bounds per block of items are summed for all
+passages at once, and none of their blocks can reach the threshold. For retrieved
+items the document must also hold most of the question's and of the answer's word runs.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,9 @@ ITEMS_PER_INDEX = 20_000
 
 K1, B = 1.2, 0.75
 _POSTING_BLOCK = 64
-_BOUND_SLOTS = 1 << 16
+#: Items per block of the bounds that are summed for all passages at once. Words in more
+#: than _MOST_BLOCKS blocks only count by the most that they give an item of the block.
+_BOUND_BLOCK, _MOST_BLOCKS = 4, 64
 
 
 class Postings(NamedTuple):
@@ -42,11 +46,21 @@ class Postings(NamedTuple):
     bound: float
 
 
+class BlockBounds(NamedTuple):
+    """Per rarer term, ascending, its blocks and its greatest weight in each; from common terms, one sum per block."""
+
+    terms: np.ndarray
+    edges: np.ndarray
+    blocks: np.ndarray
+    weights: np.ndarray
+    common: np.ndarray
+
+
 class ItemIndex(NamedTuple):
     ids: list
     runs: list[tuple[int, np.ndarray, np.ndarray]]  # their length, those of the question, those of the answer
     terms: dict[int, Postings]
-    bounds: np.ndarray  # upper bound of a word's weight, by the low bits of its hash
+    bounds: BlockBounds
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -75,7 +89,7 @@ def build_index(items: list[tuple]) -> ItemIndex:
     items = [x for x in items if len(x[2])]
     counts = [np.unique(words, return_counts=True) for _, _, words in items]
     if not items:
-        return ItemIndex([], [], {}, np.zeros(_BOUND_SLOTS, np.float32))
+        return ItemIndex([], [], {}, None)
     term, frequency = np.unique(np.concatenate([c[0] for c in counts]), return_counts=True)
     rarity = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
     mean = np.mean([len(words) for *_, words in items])
@@ -86,11 +100,22 @@ def build_index(items: list[tuple]) -> ItemIndex:
             entry = lists.setdefault(t, ([], []))
             entry[0].append(k)
             entry[1].append(w)
-    bounds, terms = np.zeros(_BOUND_SLOTS, np.float32), {}
-    for t, (at, weights) in lists.items():
+    terms, rare = {}, []
+    common = np.zeros(len(items))
+    for t, (at, weights) in sorted(lists.items()):
         blocks = [max(weights[k:k + _POSTING_BLOCK]) for k in range(0, len(at), _POSTING_BLOCK)]
         terms[t] = Postings(at, weights, blocks, max(blocks))
-        bounds[t % _BOUND_SLOTS] = max(bounds[t % _BOUND_SLOTS], max(blocks))
+        most: dict[int, float] = {}
+        for k, w in zip(at, weights, strict=True):
+            most[k // _BOUND_BLOCK] = max(w, most.get(k // _BOUND_BLOCK, 0.0))
+        if len(most) > _MOST_BLOCKS:
+            common[at] += weights
+        else:
+            rare.append((t, most))
+    bounds = BlockBounds(
+        np.array([t for t, _ in rare], np.uint64), np.cumsum([0, *(len(most) for _, most in rare)]),
+        np.array([k for _, most in rare for k in most], np.int64), np.array([w for _, most in rare for w in most.values()]),
+        np.maximum.reduceat(common, np.arange(0, len(items), _BOUND_BLOCK)))
     runs = [_item_runs(text, words) for _, text, words in items]
     return ItemIndex([i for i, *_ in items], runs, terms, bounds)
 
@@ -101,11 +126,9 @@ def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> dict[int,
     cursors = [[p.items[0], 0, p] for t in terms if (p := index.terms.get(t))]
 
     def forward(cursor: list, item: int) -> None:
-        at, postings = cursor[1], cursor[2]
-        while at < len(postings.items) and postings.items[at] < item:
-            whole = at + _POSTING_BLOCK
-            at = whole if whole < len(postings.items) and postings.items[whole] <= item else at + 1
-        cursor[0], cursor[1] = (postings.items[at] if at < len(postings.items) else -1), at
+        items = cursor[2].items
+        at = cursor[1] = bisect_left(items, item, cursor[1])
+        cursor[0] = items[at] if at < len(items) else -1
 
     while cursors:
         cursors.sort(key=lambda c: c[0])
@@ -122,7 +145,8 @@ def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> dict[int,
             pivot += 1
         near = cursors[:pivot + 1]
         for cursor in near:
-            forward(cursor, item)
+            if cursor[0] < item:
+                forward(cursor, item)
         blocks = [(c, c[1] // _POSTING_BLOCK) for c in near if c[0] >= 0]
         if sum(c[2].block_bounds[b] for c, b in blocks) >= threshold:
             score = sum(c[2].weights[c[1]] for c in near if c[0] == item)
@@ -139,18 +163,38 @@ def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> dict[int,
     return found
 
 
+def _able_passages(hashes: np.ndarray, step: np.ndarray, joined: np.ndarray, bounds: BlockBounds) -> np.ndarray:
+    """The passages in which the bounds of some block of items reach the threshold.
+
+    ``step`` numbers each word's step; ``joined`` tells whether a step's passage goes on into the next.
+    """
+    steps, blocks = len(joined), len(bounds.common)
+    sums = np.zeros((steps, blocks))
+    if len(bounds.terms):
+        at = np.minimum(np.searchsorted(bounds.terms, hashes), len(bounds.terms) - 1)
+        known = bounds.terms[at] == hashes
+        before = known & (step > 0) & joined[step - 1]  # these words also end the passage before
+        cells = np.unique(np.concatenate([step[known], step[before] - 1]) * len(bounds.terms)
+                          + np.concatenate([at[known], at[before]]))
+        owner, term = cells // len(bounds.terms), cells % len(bounds.terms)
+        size = np.diff(bounds.edges)[term]
+        place = np.arange(size.sum()) + np.repeat(bounds.edges[term] - np.cumsum(size) + size, size)
+        sums = np.bincount(np.repeat(owner, size) * blocks + bounds.blocks[place], bounds.weights[place],
+                           steps * blocks).reshape(steps, blocks)
+    return np.flatnonzero((sums + bounds.common >= LEAST_SCORE - 1e-9).any(axis=1))
+
+
 def _candidates(words: Words, index: ItemIndex) -> dict[int, dict[int, float]]:
     """Per text, the retrieved items with their best score over its passages."""
     first = np.searchsorted(words.text, words.text)  # each word's first word of its text
     step = (np.arange(len(words.text)) - first) // STEP_WORDS
     starts = np.flatnonzero(np.append(True, (np.diff(step) != 0) | (np.diff(words.text) != 0)))
-    sums = np.add.reduceat(index.bounds[(words.hash % np.uint64(_BOUND_SLOTS)).astype(np.int64)], starts)
     ends = np.append(starts[1:], len(words.text))
     joined = np.append(words.text[starts[1:]] == words.text[starts[:-1]], False)
     passage_end = np.where(joined, np.append(ends[1:], 0), ends)
-    bound = sums + np.where(joined, np.append(sums[1:], 0), 0)
+    able = _able_passages(words.hash, np.repeat(np.arange(len(starts)), ends - starts), joined, index.bounds)
     found: dict[int, dict[int, float]] = {}
-    for k in np.flatnonzero(bound >= LEAST_SCORE * 0.999):
+    for k in able:
         best = found.setdefault(int(words.text[starts[k]]), {})
         terms = np.unique(words.hash[starts[k]:passage_end[k]]).tolist()
         for item, score in retrieve(index, terms, LEAST_SCORE).items():

@@ -20,12 +20,12 @@ SYMBOLS = "#*$%&|<>"
 
 #: Ratios that the rules may test, from the statistics of text_statistics.
 FEATURES = {
-    "word_length": F.col("word_chars") / F.col("n_words"),
-    "symbol_rate": F.col("n_symbols") / F.col("n_words"),
-    "shout_rate": F.col("n_shouts") / F.col("n_words"),
-    "capital_rate": F.col("n_capitals") / F.col("word_chars"),
-    "repeat_rate": F.col("n_repeat_words") / F.col("n_words"),
-    "duplicate_line_rate": F.col("n_dup_lines") / F.col("n_words"),
+    "word_length": "word_chars / n_words",
+    "symbol_rate": "n_symbols / n_words",
+    "shout_rate": "n_shouts / n_words",
+    "capital_rate": "n_capitals / word_chars",
+    "repeat_rate": "n_repeat_words / n_words",
+    "duplicate_line_rate": "n_dup_lines / n_words",
 }
 
 MAX_RULES, MAX_CONDITIONS, QUANTILES = 8, 4, 24
@@ -182,11 +182,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     stats = text_statistics(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
-    rated = stats.where("not base_failed").withColumns(FEATURES)
+    rated = stats.where("not base_failed").withColumns({f: F.expr(c) for f, c in FEATURES.items()})
     known = labels.groupBy(id_col).agg((F.min("quality") == 0).alias("bad"))
     rules = learn_rules(rated.join(known, id_col).withColumn(
         "held_back", F.pmod(F.xxhash64(id_col), F.lit(3)) == 0))
-    judged = stats.withColumns({f: F.when(~F.col("base_failed"), c) for f, c in FEATURES.items()})
+    judged = stats.withColumns({f: F.when(~F.col("base_failed"), F.expr(c)) for f, c in FEATURES.items()})
     return judged.withColumn("rule", first_rule(rules)).select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
