@@ -10,7 +10,9 @@ A bucket never emits all of its pairs. Documents with equal sets count as one.
 In each bucket everything is first compared with the smallest id; those links
 merge most of a large group at once. Only documents that are still in different
 groups are then compared with each other. Pairs inside one group can't change
-it, so the groups are those of all links.
+it, so the groups are those of all links. Shingles that no other such document has
+bound what two of them can share, which rules out most pairs of a large group of
+loosely related texts before they are emitted.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from tabscope.llm.words import lists_of, mix, shingles_by_text, slices
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8  # of 64 bits
+#: Shingles that one task compares when it counts those that texts share.
+SHINGLES_PER_TASK = 4_000_000
 
 _RANDOM = np.random.default_rng(11)
 _FLIPS = _RANDOM.integers(0, 2**32, (SAMPLES, 1), dtype=np.uint32)
@@ -123,6 +127,55 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     return full.mapInArrow(check, f"a {kind}, b {kind}")
 
 
+def count_shared(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
+    """Per text of ``texts(id, text)``, how many of its shingles another one of them has too.
+
+    Shingles travel packed, one row per slice and bucket of their hashes.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def pack(batches):
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                sets = shingles_by_text(part, shingle_words)
+                value = np.concatenate(sets)
+                owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+                for bucket in range(buckets):
+                    mine = value % np.uint64(buckets) == bucket
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([bucket], pa.int64()), pa.array([value[mine].tobytes()], pa.binary()),
+                         pa.array([owner[mine].tobytes()], pa.binary()),
+                         pa.ListArray.from_arrays(pa.array([0, len(sets)], pa.int32()), batch.column(0).slice(part.first, len(sets)))],
+                        ["bucket", "value", "owner", "ids"])
+
+    def match(batches):
+        held, bucket = [], None
+
+        def done():
+            value = np.concatenate([np.frombuffer(v, np.uint64) for v, _, _ in held])
+            _, back, count = np.unique(value, return_inverse=True, return_counts=True)
+            common, at = count[back] > 1, 0
+            for _, owner, ids in held:
+                owner = np.frombuffer(owner, np.int32)
+                shared = np.bincount(owner[common[at:at + len(owner)]], minlength=len(ids))
+                at += len(owner)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(shared, pa.int64())], ["id", "shared"])
+
+        for batch in batches:
+            for k, b in enumerate(batch.column(0).to_pylist()):
+                if held and b != bucket:
+                    yield from done()
+                    held = []
+                bucket = b
+                held.append((batch.column(1)[k].as_py(), batch.column(2)[k].as_py(), batch.column(3)[k].values))
+        if held:
+            yield from done()
+
+    packed = texts.mapInArrow(pack, f"bucket long, value binary, owner binary, ids array<{kind}>")
+    return (packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, f"id {kind}, shared long")
+            .groupBy("id").agg(F.sum("shared").alias("shared")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` per cent of their shingles.
@@ -159,10 +212,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = (placed.groupBy("key", "group").count()
              .groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"),
                                  F.count("*").alias("groups")).where("groups > 1"))
-    open_ = placed.join(mixed.select("key", "main"), "key").join(sketches, "id").checkpoint()
-    side = lambda x: open_.select("key", "main", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "sketch")))
+    apart = placed.join(mixed.select("key", "main"), "key").checkpoint()
+    members = heads.select("id", "n_shingles", "sketch").join(apart.select("id").distinct(), "id", "left_semi")
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = count_shared(texts.join(members.select("id"), "id", "left_semi"), shingle_words,
+                          1 + total // SHINGLES_PER_TASK)
+    open_ = apart.join(members.join(shared, "id"), "id").checkpoint()
+    side = lambda x: open_.select("key", "main", *(
+        F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "sketch", "n_shingles", "shared")))
+    most = F.least("shared_a", "shared_b")
+    able = 100 * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - most)
     rest = (side("a").where("group_a <> main").join(side("b").drop("main"), "key")
-            .where("group_a <> group_b and (group_b = main or id_a < id_b)").where(alike)
+            .where("group_a <> group_b and (group_b = main or id_a < id_b)").where(able & alike)
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     more = confirm(rest.checkpoint(), texts, shingle_words, percent).checkpoint()
     if not more.isEmpty():

@@ -26,7 +26,7 @@ ANCHOR = 64
 #: Anchor groups of more contexts than this are split over tasks by window hash.
 WIDE = 300
 #: Suffixes of about this many bytes are sorted at once.
-SORT_BYTES = 1 << 18
+SORT_BYTES = 1 << 15
 #: Windows per task of a split group, on average.
 SPLIT_WINDOWS = 2_000_000
 
