@@ -33,15 +33,17 @@ def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed["cells"].write.parquet(f"{out}/cells")
     parsed["rejected"].write.parquet(f"{out}/quarantine")
     cells = spark.read.parquet(f"{out}/cells")
-    stats = cells.groupBy(SHEET_KEY).agg(F.count_distinct("line_no").alias("data_rows"),
-                                         F.max("col_pos").alias("data_columns"))
+    rows = cells.groupBy(SHEET_KEY).agg(F.count_distinct("line_no").alias("data_rows"))
+    stats = (parsed["headers"].select(SHEET_KEY, F.col("columns").alias("data_columns"))
+             .join(rows, SHEET_KEY, "left").fillna(0, ["data_rows"]))
     stats.write.parquet(f"{out}/upload_stats")
     return cells
 
 
 def infer_upload_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """bigint, double, boolean or string per CSV upload column."""
-    return CL.infer_types(_parsed(spark, base_dir)["cells"], SHEET_KEY)
+    parsed = _parsed(spark, base_dir)
+    return CL.infer_types(parsed["cells"], parsed["headers"], SHEET_KEY)
 
 
 def to_int(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def normalize(df: DataFrame, keys: list[str], column: str, method: str = "minmax
                                   F.avg(v).alias("_mean"), F.stddev_samp(v).alias("_std"),
                                   F.count(v).alias("_n"))
     if method == "zscore":
-        ok = (F.col("_n") >= 2) & (F.col("_std") > 0)
+        ok = (F.col("_max") > F.col("_min")) & (F.col("_std") > 0)
         scaled = (v - F.col("_mean")) / F.col("_std")
     else:
         ok = F.col("_max") > F.col("_min")

@@ -10,7 +10,7 @@ value-level work runs on the long views of :mod:`tabscope.operators.columns`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,6 +159,13 @@ def iqr_outliers(df: DataFrame, keys: list[str], numeric_cols: list[str],
                     F.coalesce("outlier_count", F.lit(0)).cast("long").alias("outlier_count")))
 
 
+def _varies(x: Column, other: Column) -> Column:
+    """Whether ``x`` has two different values where ``other`` is known. Summed
+    squares can't tell: merging partial sums leaves a constant a tiny variance."""
+    known = F.when(other.isNotNull(), x)
+    return F.max(known) > F.min(known)
+
+
 def correlation_cells(df: DataFrame, keys: list[str], numeric_cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) on pairwise-complete
     rows, unrounded; null when under two rows or a zero variance.
@@ -172,12 +179,13 @@ def correlation_cells(df: DataFrame, keys: list[str], numeric_cols: list[str]) -
     for j, (a, b) in enumerate(pairs):
         aggs += [F.regr_sxy(xs[a], xs[b]).alias(f"sxy__{j}"),
                  F.regr_sxx(xs[a], xs[b]).alias(f"sxx__{j}"),
-                 F.regr_syy(xs[a], xs[b]).alias(f"syy__{j}")]
+                 F.regr_syy(xs[a], xs[b]).alias(f"syy__{j}"),
+                 (_varies(xs[a], xs[b]) & _varies(xs[b], xs[a])).alias(f"vary__{j}")]
     wide = df.groupBy(*keys).agg(*aggs)
     cells = []
     for j, (a, b) in enumerate(pairs):
         sxx, syy, sxy = F.col(f"sxx__{j}"), F.col(f"syy__{j}"), F.col(f"sxy__{j}")
-        defined = (sxx > 0) & (syy > 0)
+        defined = F.col(f"vary__{j}") & (sxx > 0) & (syy > 0)
         r = F.when(defined, F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy))
         r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
         cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def source_work_path(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder below the shared one that a job over ``source`` always uses, so that it can resume."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tabscope/{purpose}/{name}"
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tabscope/{purpose}/{uuid.uuid4().hex}"
