@@ -120,7 +120,10 @@ def decode(tokens: DataFrame, model: PieceModel, ids_col: str = "token_ids", to:
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
                 part = batch.slice(at, _ROWS)
-                ids = [x or [] for x in part.column(part.schema.get_field_index(ids_col)).to_pylist()]
+                column = part.column(part.schema.get_field_index(ids_col))
+                flat = column.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                ids = [flat[a:b] for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(model.processor.decode(ids, num_threads=1), pa.string())],
                     [*part.schema.names, to])
