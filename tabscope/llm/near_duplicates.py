@@ -8,8 +8,9 @@ texts. What remains is confirmed on the full shingle sets.
 
 A bucket never emits all of its pairs. Documents with equal sets count as one.
 In each bucket everything is first compared with the smallest id; those links
-merge most of a large group at once. Only documents that are still in different
-groups are then compared with each other. Pairs inside one group can't change
+merge most of a large group at once, and a second round with a random member most of the
+rest. Only documents that are still in different groups are then compared with each
+other. Pairs inside one group can't change
 it, so the groups are those of all links. Shingles that no other such document has
 bound what two of them can share, which rules out most pairs of a large group of
 loosely related texts before they are emitted.
@@ -207,8 +208,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = confirm(stars.checkpoint(), texts, shingle_words, percent).checkpoint()
     groups = connected_components(links)
 
-    placed = (buckets.select("key", "id").join(groups.toDF("id", "group"), "id", "left")
-              .withColumn("group", F.coalesce("group", "id")))
+    place = lambda groups: (buckets.select("key", "id").join(groups.toDF("id", "group"), "id", "left")
+                            .withColumn("group", F.coalesce("group", "id")))
+    # The smallest id may be far from most of a loose group, so each bucket tries another member too.
+    placed = place(groups)
+    others = (placed.groupBy("key").agg(F.min_by(F.struct("id", "group"), F.xxhash64("key", "id")).alias("hub"),
+                                        F.min("group").alias("low"), F.max("group").alias("high"))
+              .where("low <> high").select("key", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group")))
+    second = (placed.join(others, "key").where("group <> hub_group")
+              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+              .join(sketches.toDF("b", "sketch_b"), "b").join(sketches.toDF("a", "sketch_a"), "a")
+              .where(alike).select("a", "b"))
+    links = links.union(confirm(second.checkpoint(), texts, shingle_words, percent)).checkpoint()
+    groups = connected_components(links)
+    placed = place(groups)
     mixed = (placed.groupBy("key", "group").count()
              .groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"),
                                  F.count("*").alias("groups")).where("groups > 1"))
