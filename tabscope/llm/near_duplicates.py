@@ -10,9 +10,10 @@ A bucket never emits all of its pairs. Documents with equal sets count as one.
 In each bucket everything is first compared with the smallest id; those links
 merge most of a large group at once. Only documents that are still in different
 groups are then compared with each other. Pairs inside one group can't change
-it, so the groups are those of all links. Shingles that no other such document has
-bound what two of them can share, which rules out most pairs of a large group of
-loosely related texts before they are emitted.
+it, so the groups are those of all links. A second parity bitmap holds all shingles
+of a document. Two of these never differ in more bits than the sets differ in
+shingles, which rules out nearly all pairs of a large group of loosely related
+texts before they are emitted, and never a true one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.llm.components import connected_components
@@ -32,8 +33,7 @@ from tabscope.llm.words import lists_of, mix, shingles_by_text, slices
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8  # of 64 bits
-#: Shingles that one task compares when it counts those that texts share.
-SHINGLES_PER_TASK = 4_000_000
+SHINGLES_PER_WORD = 32  # at most, in the parity bitmap of a whole set
 
 _RANDOM = np.random.default_rng(11)
 _FLIPS = _RANDOM.integers(0, 2**32, (SAMPLES, 1), dtype=np.uint32)
@@ -50,10 +50,15 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmap of (position, sample) pairs."""
-    bits = mix(samples + _SALTS) % np.uint64(64 * SKETCH_WORDS)
-    return np.packbits(np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1).view(np.int64)
+def parity_bitmap(hashes: np.ndarray, words: int) -> np.ndarray:
+    """``words`` 64-bit words; a bit is set if an odd number of the hashes fall on it."""
+    bits = (hashes % np.uint64(64 * words)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=64 * words) & 1).view(np.int64)
+
+
+def parity_words(shingles: int) -> int:
+    """Size of the bitmap of a whole set: a power of two, so that a larger one folds to a smaller."""
+    return 1 << (max(shingles - 1, 0) // SHINGLES_PER_WORD).bit_length()
 
 
 def sketch_limit(similarity: float) -> int:
@@ -65,13 +70,14 @@ def sketch_limit(similarity: float) -> int:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """Per row: id, n_shingles, two sums that stand for the whole set, band keys and sketch."""
+    """Per row: id, n_shingles, two sums that stand for the whole set, band keys, sketch and parity bitmap."""
 
     def sign(batches):
         for batch in batches:
             for part in slices(batch.column(1)):
                 sets = shingles_by_text(part, shingle_words)
                 bands, sketches = [], []
+                parities = [parity_bitmap(s, parity_words(len(s))) for s in sets]
                 for s in sets:
                     if not len(s):
                         bands.append(np.zeros(0, np.int64))
@@ -80,18 +86,37 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, shingle_words: int)
                     samples = minhash(s).astype(np.uint64)
                     salted = mix(samples + _SALTS)
                     bands.append(mix(salted.reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64))
-                    sketches.append(odd_sketch(samples))
+                    sketches.append(parity_bitmap(salted, SKETCH_WORDS))
                 sums = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64)),
                     lists_of(bands, pa.int64()), lists_of(sketches, pa.int64()),
-                ], ["id", "n_shingles", "s1", "s2", "bands", "sketch"])
+                    lists_of(parities, pa.int64()),
+                ], ["id", "n_shingles", "s1", "s2", "bands", "sketch", "parity"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        sign, f"id {kind}, n_shingles long, s1 long, s2 long, bands array<long>, sketch array<long>")
+        sign, f"id {kind}, n_shingles long, s1 long, s2 long, bands array<long>, sketch array<long>, parity array<long>")
+
+
+def may_link(percent: int) -> Column:
+    """Whether documents a and b can be similar enough, by their set sizes, sketches and parity bitmaps."""
+    bits = reduce(lambda x, y: x + y, (F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))
+                                       for k in range(SKETCH_WORDS)))
+    sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    xor = lambda x, y: x.bitwiseXOR(y)
+    words = F.least(F.size("parity_a"), F.size("parity_b"))
+
+    def folded(bitmap: str) -> Column:
+        halves = F.zip_with(F.slice(bitmap, 1, words), F.slice(bitmap, words + 1, words), xor)
+        return F.when(F.size(bitmap) > words, halves).otherwise(F.col(bitmap))
+
+    differing = F.aggregate(F.zip_with(folded("parity_a"), folded("parity_b"), xor), F.lit(0),
+                            lambda total, word: total + F.bit_count(word))
+    bound = (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    return F.when(sizes & (bits <= sketch_limit(percent / 100)), bound).otherwise(False)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -127,55 +152,6 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     return full.mapInArrow(check, f"a {kind}, b {kind}")
 
 
-def count_shared(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
-    """Per text of ``texts(id, text)``, how many of its shingles another one of them has too.
-
-    Shingles travel packed, one row per slice and bucket of their hashes.
-    """
-    kind = texts.schema["id"].dataType.simpleString()
-
-    def pack(batches):
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                sets = shingles_by_text(part, shingle_words)
-                value = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
-                for bucket in range(buckets):
-                    mine = value % np.uint64(buckets) == bucket
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([bucket], pa.int64()), pa.array([value[mine].tobytes()], pa.binary()),
-                         pa.array([owner[mine].tobytes()], pa.binary()),
-                         pa.ListArray.from_arrays(pa.array([0, len(sets)], pa.int32()), batch.column(0).slice(part.first, len(sets)))],
-                        ["bucket", "value", "owner", "ids"])
-
-    def match(batches):
-        held, bucket = [], None
-
-        def done():
-            value = np.concatenate([np.frombuffer(v, np.uint64) for v, _, _ in held])
-            _, back, count = np.unique(value, return_inverse=True, return_counts=True)
-            common, at = count[back] > 1, 0
-            for _, owner, ids in held:
-                owner = np.frombuffer(owner, np.int32)
-                shared = np.bincount(owner[common[at:at + len(owner)]], minlength=len(ids))
-                at += len(owner)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(shared, pa.int64())], ["id", "shared"])
-
-        for batch in batches:
-            for k, b in enumerate(batch.column(0).to_pylist()):
-                if held and b != bucket:
-                    yield from done()
-                    held = []
-                bucket = b
-                held.append((batch.column(1)[k].as_py(), batch.column(2)[k].as_py(), batch.column(3)[k].values))
-        if held:
-            yield from done()
-
-    packed = texts.mapInArrow(pack, f"bucket long, value binary, owner binary, ids array<{kind}>")
-    return (packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, f"id {kind}, shared long")
-            .groupBy("id").agg(F.sum("shared").alias("shared")))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` per cent of their shingles.
@@ -192,18 +168,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     linkable = signed.where("n_shingles > 0 and id is not null")
     classes = linkable.groupBy("s1", "s2", "n_shingles").agg(F.min("id").alias("rep"))
-    heads = linkable.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
+    heads = (linkable.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
+             .dropDuplicates(["id", "s1", "s2"]))
 
     keyed = heads.select("id", F.explode("bands").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
     buckets = keyed.join(hubs.select("key", "hub"), "key").checkpoint()
-    sketches = heads.select("id", "sketch")
+    traits = ["id", "n_shingles", "sketch", "parity"]
+    side = lambda rows, x: rows.select("key", "main", *(F.col(c).alias(f"{c}_{x}") for c in ("group", *traits)))
+    of = lambda x: heads.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in traits[1:]))
 
-    alike = reduce(lambda x, y: x + y, (F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))
-                                        for k in range(SKETCH_WORDS))) <= sketch_limit(percent / 100)
     stars = (buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-             .join(sketches.toDF("b", "sketch_b"), "b").join(sketches.toDF("a", "sketch_a"), "a")
-             .where(alike).select("a", "b"))
+             .join(of("b"), "b").join(of("a"), "a").where(may_link(percent)).select("a", "b"))
     links = confirm(stars.checkpoint(), texts, shingle_words, percent).checkpoint()
     groups = connected_components(links)
 
@@ -212,18 +188,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = (placed.groupBy("key", "group").count()
              .groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"),
                                  F.count("*").alias("groups")).where("groups > 1"))
-    apart = placed.join(mixed.select("key", "main"), "key").checkpoint()
-    members = heads.select("id", "n_shingles", "sketch").join(apart.select("id").distinct(), "id", "left_semi")
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = count_shared(texts.join(members.select("id"), "id", "left_semi"), shingle_words,
-                          1 + total // SHINGLES_PER_TASK)
-    open_ = apart.join(members.join(shared, "id"), "id").checkpoint()
-    side = lambda x: open_.select("key", "main", *(
-        F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "sketch", "n_shingles", "shared")))
-    most = F.least("shared_a", "shared_b")
-    able = 100 * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - most)
-    rest = (side("a").where("group_a <> main").join(side("b").drop("main"), "key")
-            .where("group_a <> group_b and (group_b = main or id_a < id_b)").where(able & alike)
+    apart = placed.join(mixed.select("key", "main"), "key").join(heads.select(*traits), "id").checkpoint()
+    rest = (side(apart, "a").where("group_a <> main").join(side(apart, "b").drop("main"), "key")
+            .where("group_a <> group_b and (group_b = main or id_a < id_b)").where(may_link(percent))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     more = confirm(rest.checkpoint(), texts, shingle_words, percent).checkpoint()
     if not more.isEmpty():

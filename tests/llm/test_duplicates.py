@@ -73,10 +73,25 @@ def test_sketch_limit_keeps_similar_sets():
     for _ in range(50):
         x = rng.integers(0, 2**63, 900, dtype=np.uint64)
         a, b = near.minhash(x[:800]), near.minhash(np.concatenate([x[:712], x[800:888]]))
-        differ = near.odd_sketch(a.astype(np.uint64)) ^ near.odd_sketch(b.astype(np.uint64))
+        differ = near.parity_bitmap(near.mix(a + near._SALTS), 8) ^ near.parity_bitmap(near.mix(b + near._SALTS), 8)
         assert sum(int(v).bit_count() for v in differ.view(np.uint64)) <= limit
 
 
+def test_bitmaps_of_different_size_keep_true_pairs_and_rule_out_loose_ones(spark):
+    base = words(290, 4)  # shingles on both sides of 256, where the bitmap doubles
+    texts = [(k, " ".join(base[:290 - 4 * k])) for k in range(20)]
+    texts += [(50 + k, " ".join(w if (i + k) % 40 else f"y{k}" for i, w in enumerate(base))) for k in range(20)]
+    signed = near.signatures(table(spark, texts), "doc_id", "text", 4).drop("s1", "s2", "bands")
+    assert {len(r.parity) for r in signed.collect()} == {8, 16}
+    sides = [signed.toDF(*(f"{c}_{x}" for c in signed.columns)) for x in "ab"]
+    may = {(r.id_a, r.id_b) for r in sides[0].join(sides[1], near.may_link(80)).collect()}
+    sets = {i: {tuple(w[k:k + 4]) for k in range(len(w) - 3)} for i, w in ((i, t.split()) for i, t in texts)}
+    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets}
+    assert {p for p, j in alike.items() if j >= 0.8} <= may
+    assert not {p for p, j in alike.items() if j < 0.7} & may
+    assert min(alike.values()) < 0.7
+
+
 def test_two_stage_suffix_array():
     rng = random.Random(3)
     for _ in range(200):
