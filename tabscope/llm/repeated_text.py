@@ -211,7 +211,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     marks = (shared.select("content", "times").join(partly, "content", "left")
              .where("times > 1 or runs is not null")
-             .select("content", F.when(F.col("times") == 1, F.col("runs")).alias("runs")))
+             .select("content", F.when(F.col("times") == 1, F.col("runs")).alias("runs"))
+             .checkpoint())  # joined alone, a passage of very many documents can be split over tasks
     return (found.join(marks, "content")
             .select("key", "digest", F.coalesce(
                 F.transform("runs", lambda x: x + F.col("start")),
