@@ -16,6 +16,9 @@ from tabscope.llm.token_ids import encode, load_model
 from tabscope.llm.toxicity import drop_toxic
 from tabscope.session import new_work_path
 
+#: Passages of over 50 words that occur more than once are removed, however short the words are.
+REPEATED_WORDS = 51
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not call toxic."""
@@ -29,7 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that occur more than once."""
-    return without_repeats(docs).withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long"))
+    kept = without_repeats(docs, least_words=REPEATED_WORDS)
+    return kept.withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

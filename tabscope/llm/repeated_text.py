@@ -8,6 +8,9 @@ counted before any text moves; different contexts with one anchor are joined,
 their suffixes sorted in two stages, and adjacent common prefixes tell which
 windows repeat. Groups of very many contexts, as around a phrase that much of the
 corpus shares, are split by window hash over many tasks instead.
+
+Passages of a number of words are found alike, in texts whose words are replaced by
+hashes of equal length.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.llm.suffix_array import two_stage_suffix_array
-from tabscope.llm.words import hash_ranges, lists_of, slices
+from tabscope.llm.words import hash_ranges, lists_of, slices, words_of
 
 ANCHOR = 64
 #: Anchor groups of more contexts than this are split over tasks by window hash.
@@ -29,6 +32,8 @@ WIDE = 300
 SORT_BYTES = 1 << 15
 #: Windows per task of a split group, on average.
 SPLIT_WINDOWS = 2_000_000
+#: Bytes that stand for a word where passages are measured in words.
+CODE_BYTES = 6
 
 _LIST = pa.list_(pa.int32())
 
@@ -163,7 +168,7 @@ def _match_windows(batches):
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Per text with repeats (key, digest): flat list of first and last start of its repeated windows.
 
-    ``docs`` has key, digest and text; the first two name a text.
+    ``docs`` has key, digest and text, as bytes; the first two name a text.
     """
 
     def contexts(batches):
@@ -180,7 +185,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             out = []
             for text, needs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = (text or "").encode()
+                data = text or b""
                 out += [(n["anchor"], n["content"], n["wide"], data[n["start"]:n["start"] + n["windows"] + length - 1])
                         for n in needs]
             yield pa.RecordBatch.from_arrays(
@@ -220,19 +225,45 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .groupBy("key", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
-def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, as_text: bool) -> DataFrame:
+def _code_words(batches):
+    """The texts with CODE_BYTES of its hash for each word and nothing between them."""
+    for batch in batches:
+        codes = []
+        for part in slices(batch.column(2)):
+            words = words_of(part)
+            data = hash_ranges(part.data, words.start, words.end).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+            edges = np.searchsorted(words.text, np.arange(len(part.bounds)))
+            codes += [data[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(codes, pa.binary())], batch.schema.names)
+
+
+def _word_ranges(text: str, runs: list[int], least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the whole words of each run of repeated windows start and end in the text's bytes."""
+    words = words_of(next(slices(pa.array([text]))))
+    first = -(-np.array(runs[::2]) // CODE_BYTES)
+    last = np.array(runs[1::2]) // CODE_BYTES + least_words - 1
+    return words.start[first], words.end[last]
+
+
+def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, as_text: bool,
+            least_words: int | None = None) -> DataFrame:
     """``docs`` without the text column but with n_bytes, n_removed, n_spans and what is kept."""
 
     def remove(batches):
         for batch in batches:
             columns = [], [], [], []
-            for text, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for text, runs, word_runs in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
                 data = (text or "").encode()
                 rest, spans = data, 0
-                if runs:
+                if runs or word_runs:
                     cover = np.zeros(len(data) + 1, np.int32)
-                    np.add.at(cover, runs[::2], 1)
-                    np.add.at(cover, np.array(runs[1::2]) + length, -1)
+                    if runs:
+                        np.add.at(cover, runs[::2], 1)
+                        np.add.at(cover, np.array(runs[1::2]) + length, -1)
+                    if word_runs:
+                        start, end = _word_ranges(text, word_runs, least_words)
+                        np.add.at(cover, start, 1)
+                        np.add.at(cover, end, -1)
                     gone = np.cumsum(cover)[:-1] > 0
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
                     rest = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -240,20 +271,27 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, as_text: b
                 for column, value in zip(columns, row, strict=True):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[2:], *(pa.array(c, pa.int64()) for c in columns[:3]),
+                [*batch.columns[3:], *(pa.array(c, pa.int64()) for c in columns[:3]),
                  pa.array(columns[3], pa.string() if as_text else pa.binary())],
-                [*batch.schema.names[2:], *added])
+                [*batch.schema.names[3:], *added])
 
     added = ["__bytes", "__removed", "__spans", "__kept"]
     others = [c for c in docs.columns if c != text_col]
     keyed = docs.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("__key"),
                         F.xxhash64(text_col).alias("__digest"), F.col(text_col).alias("__text"), *others)
-    spans = repeated_spans(keyed.select(F.col("__key").alias("key"), F.col("__digest").alias("digest"),
-                                        F.col("__text").alias("text")), length)
-    joined = keyed.join(spans.toDF("__key", "__digest", "__runs"), ["__key", "__digest"], "left")
+    texts = keyed.select(F.col("__key").alias("key"), F.col("__digest").alias("digest"),
+                         F.col("__text").cast("binary").alias("text"))
+    spans = repeated_spans(texts, length).toDF("__key", "__digest", "__runs")
+    if least_words is None:
+        spans = spans.withColumn("__word_runs", F.lit(None).cast("array<int>"))
+    else:
+        coded = texts.mapInArrow(_code_words, "key string, digest long, text binary")
+        spans = spans.join(repeated_spans(coded, least_words * CODE_BYTES).toDF("__key", "__digest", "__word_runs"),
+                           ["__key", "__digest"], "full")
+    joined = keyed.join(spans, ["__key", "__digest"], "left")
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema),
               *(f"{c} long" for c in added[:3]), f"__kept {'string' if as_text else 'binary'}"]
-    return joined.select("__text", "__runs", *others).mapInArrow(remove, ", ".join(schema))
+    return joined.select("__text", "__runs", "__word_runs", *others).mapInArrow(remove, ", ".join(schema))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
@@ -269,12 +307,16 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         id_col, "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
+                    least_words: int | None = None) -> DataFrame:
     """``docs``, all rows and columns, with what remove_repeated leaves of each text.
 
-    Characters that a cut has split go too.
+    Characters that a cut has split go too. With ``least_words`` (11 or more), so do all
+    passages of that many words that start anywhere else too, however few bytes they
+    have and whatever white space is between their words.
     """
-    return _remove(docs, id_col, text_col, length, True).withColumnRenamed("__kept", text_col).select(docs.columns)
+    return (_remove(docs, id_col, text_col, length, True, least_words)
+            .withColumnRenamed("__kept", text_col).select(docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

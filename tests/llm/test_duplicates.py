@@ -129,3 +129,15 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch):
         assert all(r.n_bytes - r.n_removed == len(r.kept) for r in rows.values())
     rest = {r.doc_id: r.text for r in without_repeats(docs, length=100).collect()}
     assert [rest[k] for k in range(len(texts))] == [t.decode("utf-8", "ignore") for t in expected]
+
+
+def test_corpus_drops_repeated_passages_of_over_50_words(spark):
+    """Made-up prose: one passage of 51 short words, one of 50 words that have more bytes."""
+    import corpus_pipeline
+    short = " ".join(f"{k:x}" for k in range(51))
+    fifty = " ".join(w.ljust(6, "y") for w in words(50, 6))
+    texts = [(k, f"{' '.join(words(70, 10 + k))} {p} {' '.join(words(70, 20 + k))}")
+             for k, p in enumerate([short, short, fifty, fifty])]
+    rest = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, table(spark, texts), "").collect()}
+    assert len(short) < 150 < len(fifty) < 400
+    assert [rest[k] for k in range(4)] == [t.replace(short, "") for _, t in texts]
