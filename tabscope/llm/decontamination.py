@@ -1,7 +1,8 @@
 """Find benchmark items that leaked into training texts.
 
-The test items form an inverted index with BM25 weights. Each passage of every
-document is a query, and block-max WAND retrieves all items above a threshold.
+The test items form an inverted index with BM25 weights, long ones in parts that a
+passage can hold. Each passage of every document is a query, and block-max WAND
+retrieves all items of which a part is above a threshold.
 Most passages end before that: upper bounds per block of items are summed for all
 passages at once, and none of their blocks can reach the threshold. For retrieved
 items the document must also hold most of the question's and of the answer's word runs.
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from tabscope.llm.words import Words, rolling, slices, words_of
 
 #: Passages are two neighbouring steps of this many words, so they overlap by half.
+#: Items are indexed in parts of at most one step, which lie whole in some passage wherever they start.
 STEP_WORDS = 64
-#: The least BM25 score, as a share of the score of the item's own text.
+#: The least BM25 score, as a share of the score of the item's own text, or of one of its parts.
 LEAST_SCORE = 0.5
 #: The least share of three-word runs found, for the question and for the answer.
 LEAST_OVERLAP = 0.6
 RUN_WORDS = 3
-#: Items are indexed in blocks of about this many, each a pass over the documents.
+#: Items are indexed in blocks of about this many parts, each a pass over the documents.
 ITEMS_PER_INDEX = 20_000
 
 K1, B = 1.2, 0.75
@@ -38,7 +40,7 @@ _BOUND_BLOCK, _MOST_BLOCKS = 4, 64
 
 
 class Postings(NamedTuple):
-    """The items that hold a term, ascending, their weights, and bounds per block and overall."""
+    """The parts of items that hold a term, ascending, their weights, and bounds per block and overall."""
 
     items: list[int]
     weights: list[float]
@@ -59,6 +61,7 @@ class BlockBounds(NamedTuple):
 class ItemIndex(NamedTuple):
     ids: list
     runs: list[tuple[int, np.ndarray, np.ndarray]]  # their length, those of the question, those of the answer
+    owner: list[int]  # the item of each part
     terms: dict[int, Postings]
     bounds: BlockBounds
 
@@ -84,24 +87,27 @@ def _item_runs(text: str, hashes: np.ndarray) -> tuple[int, np.ndarray, np.ndarr
 
 
 def build_index(items: list[tuple]) -> ItemIndex:
-    """Index (id, text) pairs. Weights are scaled so that an item's own text scores 1."""
+    """Index (id, text) pairs. Weights are scaled so that the own text of each part of an item scores 1."""
     items = [(i, text, _words(text)) for i, text in items if text]
     items = [x for x in items if len(x[2])]
-    counts = [np.unique(words, return_counts=True) for _, _, words in items]
     if not items:
-        return ItemIndex([], [], {}, None)
+        return ItemIndex([], [], [], {}, None)
+    split = [np.array_split(words, -(-len(words) // STEP_WORDS)) for *_, words in items]
+    owner = [k for k, pieces in enumerate(split) for _ in pieces]
+    parts = [words for pieces in split for words in pieces]
+    counts = [np.unique(words, return_counts=True) for words in parts]
     term, frequency = np.unique(np.concatenate([c[0] for c in counts]), return_counts=True)
-    rarity = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
-    mean = np.mean([len(words) for *_, words in items])
+    rarity = np.log(1 + (len(parts) - frequency + 0.5) / (frequency + 0.5))
+    mean = np.mean([len(words) for words in parts])
     lists: dict[int, tuple[list, list]] = {}
-    for k, ((terms, tf), (*_, words)) in enumerate(zip(counts, items, strict=True)):
+    for k, ((terms, tf), words) in enumerate(zip(counts, parts, strict=True)):
         weight = rarity[np.searchsorted(term, terms)] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean))
         for t, w in zip(terms.tolist(), (weight / weight.sum()).tolist(), strict=True):
             entry = lists.setdefault(t, ([], []))
             entry[0].append(k)
             entry[1].append(w)
     terms, rare = {}, []
-    common = np.zeros(len(items))
+    common = np.zeros(len(parts))
     for t, (at, weights) in sorted(lists.items()):
         blocks = [max(weights[k:k + _POSTING_BLOCK]) for k in range(0, len(at), _POSTING_BLOCK)]
         terms[t] = Postings(at, weights, blocks, max(blocks))
@@ -115,13 +121,13 @@ def build_index(items: list[tuple]) -> ItemIndex:
     bounds = BlockBounds(
         np.array([t for t, _ in rare], np.uint64), np.cumsum([0, *(len(most) for _, most in rare)]),
         np.array([k for _, most in rare for k in most], np.int64), np.array([w for _, most in rare for w in most.values()]),
-        np.maximum.reduceat(common, np.arange(0, len(items), _BOUND_BLOCK)))
+        np.maximum.reduceat(common, np.arange(0, len(parts), _BOUND_BLOCK)))
     runs = [_item_runs(text, words) for _, text, words in items]
-    return ItemIndex([i for i, *_ in items], runs, terms, bounds)
+    return ItemIndex([i for i, *_ in items], runs, owner, terms, bounds)
 
 
 def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> dict[int, float]:
-    """All items whose score for the distinct query terms reaches the threshold, by block-max WAND."""
+    """All parts of items whose score for the distinct query terms reaches the threshold, by block-max WAND."""
     found = {}
     cursors = [[p.items[0], 0, p] for t in terms if (p := index.terms.get(t))]
 
@@ -185,7 +191,7 @@ def _able_passages(hashes: np.ndarray, step: np.ndarray, joined: np.ndarray, bou
 
 
 def _candidates(words: Words, index: ItemIndex) -> dict[int, dict[int, float]]:
-    """Per text, the retrieved items with their best score over its passages."""
+    """Per text, the retrieved items with the best score of a part over its passages."""
     first = np.searchsorted(words.text, words.text)  # each word's first word of its text
     step = (np.arange(len(words.text)) - first) // STEP_WORDS
     starts = np.flatnonzero(np.append(True, (np.diff(step) != 0) | (np.diff(words.text) != 0)))
@@ -197,7 +203,8 @@ def _candidates(words: Words, index: ItemIndex) -> dict[int, dict[int, float]]:
     for k in able:
         best = found.setdefault(int(words.text[starts[k]]), {})
         terms = np.unique(words.hash[starts[k]:passage_end[k]]).tolist()
-        for item, score in retrieve(index, terms, LEAST_SCORE).items():
+        for part, score in retrieve(index, terms, LEAST_SCORE).items():
+            item = index.owner[part]
             best[item] = max(score, best.get(item, 0.0))
     return found
 
@@ -221,8 +228,9 @@ def _matches(texts: pa.Array, index: ItemIndex) -> list[tuple]:
 
 
 def _indexes(items: DataFrame):
-    """Broadcast indexes of ``items(item, text)``, each of about ITEMS_PER_INDEX items."""
-    blocks = 1 + items.count() // ITEMS_PER_INDEX
+    """Broadcast indexes of ``items(item, text)``, each of about ITEMS_PER_INDEX parts."""
+    parts = F.ceil(F.size(F.split("text", r"[\x20\x09-\x0D]+")) / STEP_WORDS)
+    blocks = 1 + (items.agg(F.sum(parts)).first()[0] or 0) // ITEMS_PER_INDEX
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
         yield items.sparkSession.sparkContext.broadcast(build_index(sorted((tuple(r) for r in block), key=str)))
@@ -231,7 +239,8 @@ def _indexes(items: DataFrame):
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and test item that it holds: both ids, the BM25 score as a
-    share of the item's own, and the shares of question and answer found.
+    share of the item's own, and the shares of question and answer found. The score of
+    an item of over STEP_WORDS words is that of its best part; the shares are of it all.
 
     Case of A-Z is ignored. An item's answer is its last sentence or line; an item
     with just one is its own answer. Null and empty texts and items match nothing.

@@ -119,6 +119,16 @@ def test_leaks(spark, monkeypatch):
     assert left.columns == docs.columns and left.count() == 14 + len(ODD)
 
 
+def test_leaks_of_long_items(spark):
+    """Made-up items of 500 and 300 words: held whole at any offset, or only by a third."""
+    vocabulary = [f"w{k}" for k in range(2000)]
+    items = [(k, f"{prose(vocabulary, 490 - 200 * (k % 2), k)}. {prose(vocabulary, 10, 100 + k)}") for k in range(8)]
+    texts = [f"{prose(vocabulary, 17 * k, 200 + k)} {text} {prose(vocabulary, 90, 300 + k)}" for k, text in items]
+    texts += [" ".join(text.split()[-len(text.split()) // 3:]) for _, text in items]
+    found = decontamination.find_leaks(frame(spark, enumerate(texts)), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(8)]
+
+
 TEXTS = ["The quick brown fox", "  two  spaces\n\ttab ", "漢字 🎉 naïve", "a" * 90, "Zm9vYmFyYmF6cXV4MTIz" * 8, "x" + " " * 60 + "y"]
 
 
