@@ -39,33 +39,65 @@ SKIPPED_NAMES = re.compile(
     |gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|popup|promo|promoted
     |promotion|recommended|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar
     |widget)(?:[-_\s]|\d*$|\d*[-_\s])""", re.I | re.X)
+#: Names that tell how the rest of the page is laid out, such as has-sidebar.
+LAYOUT_NAMES = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_]", re.I)
+#: Readers' comments often outweigh the article, so their length says nothing.
+DISCUSSION_NAMES = re.compile(r"comment|disqus|replies|respond", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "path", "skip", "parent", "score")
+    __slots__ = ("tag", "path", "skip", "parent", "score", "wrapper", "size", "linked", "titled")
 
-    def __init__(self, tag: str, path: str, skip: bool, parent: _Element | None):
+    def __init__(self, tag: str, path: str, skip: bool, parent: _Element | None, wrapper: bool = False):
         self.tag, self.path, self.skip, self.parent, self.score = tag, path, skip, parent, 0.0
+        self.wrapper = wrapper  # looks like one to skip, unless the article turns out to be inside
+        self.size = self.linked = 0  # characters of text, and of those in links
+        self.titled = False  # holds an article, main or h1 element
+
+
+def _line(element: _Element | None):
+    """The element and all that enclose it, from the inside."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _unwrap(blocks: list[tuple[_Element, str]], root: _Element) -> list[tuple[_Element, str]]:
+    """The blocks without those in wrappers, but for wrappers that enclose the article."""
+    wrappers = {id(e): e for home, _ in blocks for e in _line(home) if e.wrapper}
+    if not wrappers:
+        return blocks
+    free = sum(len(text) for home, text in blocks if not any(e.wrapper for e in _line(home)))
+    for e in wrappers.values():
+        if e.size > free and (e.tag == "form" or not free or e.titled and not root.titled):
+            e.wrapper = False
+    return [(home, text) for home, text in blocks if not any(e.wrapper for e in _line(home))]
 
 
 def parse_blocks(html: str) -> list[tuple[_Element, str]]:
     """The page's blocks outside skipped elements: innermost container and cleaned text."""
     root = _Element("", "", False, None)
-    stack, blocks, text, at = [root], [], [], 0
+    stack, blocks, text, at, linked = [root], [], [], 0, 0
 
     def close_block() -> None:
+        nonlocal linked
         if text and (clean := " ".join(unescape("".join(text)).split())):
             home = stack[-1]
-            while home.parent and home.tag not in CONTAINERS:
+            while home.parent and home.tag not in CONTAINERS and not home.wrapper:
                 home = home.parent
             blocks.append((home, clean))
+            for e in _line(home):
+                e.size += len(clean)
+                e.linked += min(linked, len(clean))
         text.clear()
+        linked = 0
 
     while found := _TOKEN.match(html, at):
         at = found.end()
         if (piece := found["text"]) is not None:
             if not stack[-1].skip:
                 text.append(piece)
+                linked += len(piece) if any(e.tag == "a" for e in stack[-3:]) else 0
             continue
         if found["tag"] is None:
             continue
@@ -88,30 +120,64 @@ def parse_blocks(html: str) -> list[tuple[_Element, str]]:
             stack.pop()
         given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(found["attributes"])}
         names = given.get("class", "")
-        skip = stack[-1].skip or tag in SKIPPED or given.get("role", "").lower() in SKIPPED_ROLES or (
-            tag not in ("html", "body", "main") and any(
-                SKIPPED_NAMES.search(x) for x in (*names.split(), given.get("id", ""))))
+        marks = [] if tag in ("html", "body", "main") else [
+            x for x in (*names.split(), given.get("id", "")) if SKIPPED_NAMES.search(x) and not LAYOUT_NAMES.search(x)]
+        skip = (stack[-1].skip or tag in SKIPPED and tag != "form" or given.get("role", "").lower() in SKIPPED_ROLES
+                or bool(marks) and tag not in BLOCKS or any(DISCUSSION_NAMES.search(x) for x in marks))
+        wrapper = not skip and (tag == "form" or bool(marks))
+        if tag in ("article", "main", "h1") and not skip and not wrapper:
+            wrapped = False  # outside a wrapper, only further wrappers count as titled by it
+            for e in _line(stack[-1]):
+                e.titled |= e.wrapper or not wrapped
+                wrapped |= e.wrapper
         label = ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).split()))])
-        stack.append(_Element(tag, f"{stack[-1].path}>{label}" if tag in CONTAINERS else stack[-1].path, skip, stack[-1]))
+        stack.append(_Element(tag, f"{stack[-1].path}>{label}" if tag in CONTAINERS else stack[-1].path, skip, stack[-1],
+                              wrapper))
     close_block()
-    return blocks
+    return _unwrap(blocks, root)
 
 
 def best_container(blocks: list[tuple[_Element, str]]) -> tuple[str, float]:
-    """Path and score of the container that holds the most text, near ones counting more."""
-    best, most = "", 0.0
+    """Path and score of the article: the container with the most text, near ones counting more, and what belongs to it."""
+    best, most, inner = "", 0.0, None
     for home, text in blocks:
         share = float(len(text))
         while home:
             home.score += share
             if home.score > most or home.score == most and len(home.path) < len(best):
-                best, most = home.path, home.score
+                best, most, inner = home.path, home.score, home
             if home.tag in ("article", "main"):
                 break
             home, share = home.parent, share / 2 if home.tag in CONTAINERS else share
             if home and home.tag in ("article", "main"):
                 share = share * 2
-    return best, most
+    return _widen(inner, blocks).path if inner else best, most
+
+
+def _widen(inner: _Element, blocks: list[tuple[_Element, str]]) -> _Element:
+    """The enclosing article or main element, or else the outermost container whose further text is prose, not links.
+
+    The body also holds what surrounds an article, so it must add a title or much text.
+    """
+    sizes: dict[int, int] = {}
+    for home, text in blocks:
+        for e in _line(home):
+            sizes[id(e)] = sizes.get(id(e), 0) + len(text)
+    for e in _line(inner):
+        if e.tag in ("article", "main"):
+            return e
+    best = inner
+    for e in _line(inner.parent):
+        if e.tag not in CONTAINERS:
+            continue
+        more = sizes[id(e)] - sizes[id(best)]
+        if 2 * (e.linked - best.linked) > more > 0:
+            break
+        if e.tag == "body" and not (e.titled and not best.titled or 3 * more > sizes[id(best)]):
+            break
+        if more:
+            best = e
+    return best
 
 
 def extract_text(html: str, path: str | None) -> str:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tabscope.llm import decontamination, graded_quality, language_id, quality_rules, toxicity, url_rules
-from tabscope.llm.html_text import extract_main_text
+from tabscope.llm.html_text import extract_main_text, extract_text
 from tabscope.llm.segmentation import Chunk, boundary_states
 from tabscope.llm.token_ids import decode, encode, load_model
 
@@ -169,6 +169,23 @@ def test_page_text(spark, url):
     assert texts[8] == "" and texts[9] == "plain text" and len(found) == 7
 
 
+LONG = "Long text of the entry. " * 20
+LAYOUTS = {
+    "nested": "<div class=post><h1>Title</h1><p>Intro</p><div class=entry>{}</div></div><div class=x><a href=x>More</a></div>",
+    "article": "<article><h1>Title</h1><p>Intro</p><div class=a><div class=b>{}</div></div></article><p>Other</p>",
+    "split": "<div class=post><div class=top><h1>Title</h1> Intro</div><div class=entry>{}</div></div>",
+    "form": "<form id=f><div><h1>Title</h1><p>Intro<span class=ad>Buy</span></p><p>{}</p></div></form><footer>End</footer>",
+    "layout": "<div class='has-sidebar no-ads'><h1>Title</h1><p>Intro</p><p>{}</p><div class=sidebar>Side</div></div>",
+    "name": "<p>Top</p><div class=widget-page><article><h1>Title</h1><p>Intro</p><p>{}</p></article></div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_page_text_is_whole_in_any_layout(layout):
+    html = f"<html><body><nav>Menu</nav>{LAYOUTS[layout].format(LONG)}<form><label>Mail</label> Send</form></body>"
+    assert extract_text(html, None) == f"Title Intro {LONG.strip()}"
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block"), ("", "/", "block"), (None, "/", "block")]
     urls = ["http://net/", "https://B.Example.NET/en/1?q", "http://a.example.net/en/xy#z", "http://notnet/", "no address", None,
