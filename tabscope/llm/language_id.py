@@ -19,7 +19,8 @@ from tabscope.llm.words import FOLD, Slice, mix, slices
 
 GRAM_BYTES = 5
 SLOTS = 1 << 20
-#: The filters are fitted on about this many labelled texts, chosen by a hash of their ids.
+#: The filters are fitted on about this many labelled texts of each language, chosen by a hash of
+#: their ids, or on all if it has fewer.
 FIT_TEXTS = 8_000
 #: Each language keeps at most this many n-grams, the most frequent ones.
 GRAMS_PER_LANGUAGE = 40_000
@@ -138,10 +139,21 @@ def in_share(id_col: str, share: float):
     return F.pmod(F.xxhash64(F.lit("fit"), F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000)
 
 
+def sample_languages(docs: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
+    """The labelled texts of ``docs``, about ``most`` of each language."""
+    rows = docs.where("text is not null and lang is not null")
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return rows
+    size = F.create_map(*(F.lit(x) for item in counts.items() for x in item))[F.col("lang")]
+    place = F.pmod(F.xxhash64(F.lit("fit"), F.col(id_col)), F.lit(1 << 40)) / (1 << 40)
+    return rows.where(place * size < most)
+
+
 def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document; a quarter of the documents is held out from training."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labelled = docs.where(~held_out & in_share("doc_id", sample_share(docs, FIT_TEXTS)))
+    labelled = sample_languages(docs.where(~held_out), FIT_TEXTS)
     found = identify(docs, fit_filters(labelled.select("text", "lang")))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

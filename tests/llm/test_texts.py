@@ -40,6 +40,16 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, scratch, monkeypatch):
+    """Made-up texts: 1 in 100 is German, and most rows have no language."""
+    monkeypatch.setattr(language_id, "FIT_TEXTS", 20)
+    rows = [(k, prose(GERMAN if k % 100 == 0 else ENGLISH, 30, k), None if k % 4 == 3 else "de" if k % 100 == 0 else "en")
+            for k in range(3000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(spark, scratch).collect()}
+    assert all(found[k] == ("de" if k % 100 == 0 else "en") for k in range(3000))
+
+
 def test_text_statistics_equal_plain_python(spark):
     rng = random.Random(2)
     texts = ["a b c a b c a b", "a a a a", "x\nx\n\n \nx y|z <b>", "é#ü $ 1", "\x0bA!\x0c B"]
