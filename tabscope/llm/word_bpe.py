@@ -7,6 +7,7 @@ sorted merges, and merges the pair of lowest rank in every word at once.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import unicodedata
@@ -39,7 +40,7 @@ class Vocabulary:
     merged: np.ndarray
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte: itself, or the next free one from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -68,7 +69,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
     pairs = np.array([(ids[a] << 32) + ids[b] for a, b in merges])
     order = np.argsort(pairs)
-    letters = _byte_letters()
+    letters = byte_letters()
     return Vocabulary(tokens, special, spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
                       np.array([ids[c] for c in letters]), np.array([ids[c + suffix] for c in letters]),
                       pairs[order], order.astype(np.int32), np.array([ids[a + b] for a, b in merges])[order])
@@ -219,13 +220,12 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids"
                 words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), names.take(column.flatten()))
                 yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(words, " ")], [*part.schema.names, to])
 
-    schema = tokens.withColumn(to, F.lit("")).schema
-    return tokens.drop(to).mapInArrow(run, schema)
+    others = tokens.drop(to)
+    return others.mapInArrow(run, others.withColumn(to, F.lit("")).schema)
 
 
 def _digests(tokens: DataFrame, ids_col: str, to: str) -> DataFrame:
     """The SHA-256 of each id list, written as little-endian 32-bit integers."""
-    import hashlib
 
     def run(batches):
         for batch in batches:
