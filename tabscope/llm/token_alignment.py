@@ -2,7 +2,8 @@
 
 Both token sequences of a text spell the same bytes. Where a token of each ends at the same
 byte, the text can be cut for both; between two such cuts lies a smallest group of tokens
-that match as a whole. The cuts are found by divide and conquer: an interval is split at
+that match as a whole. Words are cut off first, and each different word is aligned once per
+block of texts. The cuts inside words are found by divide and conquer: an interval is split at
 the common end nearest to its middle, then both halves are, until no interval has one inside.
 
 Tokens of the two sides whose bytes overlap are linked. In how many texts of the corpus a
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -21,29 +23,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tabscope.llm.word_bpe import byte_letters
 
-#: Texts are encoded in parts of about this many characters, parts are aligned together in slices,
-#: and the texts of a block share their list of pairs. A longer text is a block alone.
-PART_CHARS, SLICE_CHARS, BLOCK_CHARS = 1 << 16, 1 << 19, 1 << 22
-
-#: No token of either side reaches across a single space between two letters.
-_CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
+#: Texts are worked through in blocks of about this many bytes; a longer text is a block alone.
+BLOCK_BYTES = 1 << 22
 
 
 class Aligned(NamedTuple):
-    """Tokens of consecutive parts of texts in groups; group g has first[first_at[g]:first_at[g + 1]], second alike."""
+    """Tokens of words in groups: group g has first[first_at[g]:first_at[g + 1]], second alike."""
 
-    text: np.ndarray  # number of the text of each part
-    whole: np.ndarray  # whether both token sequences spell the part
-    group_at: np.ndarray  # groups before each part, and in all
+    whole: np.ndarray  # whether both token sequences spell the word
+    group_at: np.ndarray  # groups before each word, and in all
     first: np.ndarray
     second: np.ndarray
     first_at: np.ndarray
@@ -89,89 +87,122 @@ def common_ends(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.flatnonzero(common)
 
 
+#: How texts fall into words under byte-level BPE of this kind.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_level(file: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """An encoder for a byte-level BPE file of the tokenizers library, and the bytes of each id."""
+    spec = json.loads(file)
+    steps, ids = spec["pre_tokenizer"] or {}, spec["model"]["vocab"]
+    merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in spec["model"]["merges"]]
+    if (spec["normalizer"] or steps.get("type") != "ByteLevel" or steps["add_prefix_space"] or not steps["use_regex"]
+            or [ids[m] for m in merges] != [*range(256, 256 + len(merges))]):
+        raise ValueError("the first tokenizer is not plain byte-level BPE with ids in the order of its merges")
+    special = {t["content"] for t in spec["added_tokens"]}  # their strings in a text are ordinary text
+    byte_of = {c: b for b, c in enumerate(byte_letters())}
+    ranks = {bytes(byte_of[c] for c in name): i for name, i in ids.items() if name not in special}
+    return tiktoken.Encoding("first", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}), sorted(ranks, key=ranks.get)
+
+
 class TokenizerPair:
     """A byte-level BPE file of the tokenizers library and a SentencePiece model, given as bytes."""
 
     def __init__(self, first: bytes, second: bytes):
-        self.first = Tokenizer.from_buffer(first)
-        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.first.no_truncation()
-        self.first.no_padding()
+        self.first, names = _byte_level(first)
         self.second = SentencePieceProcessor(model_proto=second)
-        byte_of = {c: bytes([b]) for b, c in enumerate(byte_letters())}
-        names = sorted(self.first.get_vocab().items(), key=lambda item: item[1])
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(regex.search(r"[^▁]▁", p) for p in pieces):
             raise ValueError("the second tokenizer has pieces that reach across spaces")
-        self.bytes = ([b"".join(byte_of.get(c, c.encode()) for c in name) for name, _ in names],
-                      [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                       for i, p in enumerate(pieces)])
+        self.bytes = (names, [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
+                              for i, p in enumerate(pieces)])
         self.sizes = tuple(np.array([len(b) for b in side]) for side in self.bytes)
         #: Each id as text behind each of the signs that come before ids.
         self.numerals = pa.array([f"{sign}{i}" for i in range(max(map(len, self.bytes))) for sign in ",;|"], pa.large_string())
 
-    def _parts(self, texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
-        """(number of the text, part) in slices. The space at a cut is left out: encoding puts one before each part."""
-        group, size = [], 0
-        for number, text in enumerate(texts):
-            at = 0
-            while text and at < len(text):
-                cut = _CUT.search(text, at + PART_CHARS)
-                end, following = cut.span() if cut else (len(text), len(text))
-                group.append((number, text[at:end]))
-                size += end - at
-                at = following
-                if size >= SLICE_CHARS:
-                    yield group
-                    group, size = [], 0
-        if group:
-            yield group
-
-    def align(self, texts: list[str | None]) -> Iterator[Aligned]:
-        """All texts in order, each in one or several parts; null and empty texts have no part."""
-        for group in self._parts(texts):
-            ids = ([self.first.encode(" " + part, add_special_tokens=False).ids for _, part in group],
-                   self.second.encode([part for _, part in group], num_threads=1))
-            whole = np.ones(len(group), bool)
-            for k, (_, part) in enumerate(group):
-                spelled = b" " + part.encode()
-                if any(b"".join(map(names.__getitem__, side[k])) != spelled for names, side in zip(self.bytes, ids, strict=True)):
-                    whole[k] = False
-                    ids[0][k] = ids[1][k] = []
-            first, second = (np.fromiter(chain.from_iterable(side), np.int64) for side in ids)
-            ends = [np.cumsum(sizes[side]) for sizes, side in zip(self.sizes, (first, second), strict=True)]
-            cuts = common_ends(*ends)
-            first_at = np.append(0, cuts + 1)
-            second_at = np.append(0, np.searchsorted(ends[1], ends[0][cuts]) + 1)
-            part_at = np.cumsum([0, *map(len, ids[0])])
-            yield Aligned(np.array([number for number, _ in group]), whole, np.searchsorted(first_at, part_at),
-                          first, second, first_at, second_at)
-
-    def written(self, part: Aligned) -> tuple[memoryview, list[int]]:
-        """``;1,2|3;4|5,6`` for the groups of all parts, and where each part begins and ends in it."""
-        codes = np.zeros(len(part.first) + len(part.second), np.int64)
-        group = np.arange(len(part.first_at) - 1)
-        for ids, at, before, sign in ((part.first, part.first_at, part.second_at[:-1], 1),
-                                      (part.second, part.second_at, part.first_at[1:], 2)):
+    def align(self, words: list[str]) -> Aligned:
+        """Both token sequences of words that all begin with a space, and their common groups."""
+        first = [self.first.encode_ordinary(word) for word in words]  # spells every word
+        second = self.second.encode([word[1:] for word in words], num_threads=1)  # puts the space there itself
+        whole = np.ones(len(words), bool)
+        for k, (word, ids) in enumerate(zip(words, second, strict=True)):
+            if b"".join(map(self.bytes[1].__getitem__, ids)) != word.encode():
+                whole[k] = False
+                first[k] = second[k] = []
+        at = np.cumsum([0, *map(len, first)])
+        first, second = (np.fromiter(chain.from_iterable(side), np.int64) for side in (first, second))
+        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self.sizes, (first, second), strict=True)]
+        cuts = common_ends(*ends)
+        first_at = np.append(0, cuts + 1)
+        second_at = np.append(0, np.searchsorted(ends[1], ends[0][cuts]) + 1)
+        return Aligned(whole, np.searchsorted(first_at, at), first, second, first_at, second_at)
+
+    def written(self, words: Aligned) -> pa.Array:
+        """The groups of each word as ``;1,2|3;4|5,6``."""
+        codes = np.zeros(len(words.first) + len(words.second), np.int64)
+        group = np.arange(len(words.first_at) - 1)
+        for ids, at, before, sign in ((words.first, words.first_at, words.second_at[:-1], 1),
+                                      (words.second, words.second_at, words.first_at[1:], 2)):
             code = ids * 3
             code[at[:-1]] += sign
             codes[np.arange(len(ids)) + before[np.repeat(group, np.diff(at))]] = code
+        bounds = (words.first_at + words.second_at)[words.group_at]
         _, offsets, data = self.numerals.take(pa.array(codes)).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[part.first_at[part.group_at] + part.second_at[part.group_at]] if len(codes) else part.group_at
-        return memoryview(data or b""), bounds.tolist()
+        return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.frombuffer(offsets, np.int64)[bounds]), data)
+
+    def links(self, words: Aligned) -> np.ndarray:
+        """Every pair of overlapping tokens, in order, as first id * number of second ids + second id."""
+        if not len(words.first):
+            return np.zeros(0, np.int64)
+        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self.sizes, (words.first, words.second), strict=True)]
+        closes = np.zeros((2, ends[0][-1] + 1), bool)  # whether a token of each side ends at this byte
+        for side in range(2):
+            closes[side, ends[side]] = True
+        shared = np.flatnonzero(closes.any(axis=0))  # each link ends where either of its tokens does
+        first, second = (ids[np.cumsum(row)[shared - 1]] for ids, row in zip((words.first, words.second), closes, strict=True))
+        return first * len(self.bytes[1]) + second
+
+
+def _sizes(words: Aligned) -> np.ndarray:
+    """Of each word: first tokens, second tokens, groups and links."""
+    first, second, groups = (np.diff(x) for x in (words.first_at[words.group_at], words.second_at[words.group_at], words.group_at))
+    return np.stack([first, second, groups, first + second - groups], axis=1)
 
-    def links(self, part: Aligned) -> tuple[np.ndarray, np.ndarray]:
-        """The text of each pair of overlapping tokens, and the pair as first id * number of second ids + second id."""
-        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self.sizes, (part.first, part.second), strict=True)]
-        shared = np.union1d(*ends)  # each link ends where either of its tokens does
-        pairs = part.first[np.searchsorted(ends[0], shared)] * len(self.bytes[1]) + part.second[np.searchsorted(ends[1], shared)]
-        return np.repeat(part.text, _sizes(part)[:, 3]), pairs
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The texts, with a space before each, as numbers of different words; then the words, and where each text begins.
 
-def _sizes(part: Aligned) -> np.ndarray:
-    """Of each part: first tokens, second tokens, groups and links."""
-    first, second, groups = (np.diff(x) for x in (part.first_at[part.group_at], part.second_at[part.group_at], part.group_at))
-    return np.stack([first, second, groups, first + second - groups], axis=1)
+    A word begins at a space behind a visible character, unless the text ends with it. Neither side has
+    tokens that reach across.
+    Null and empty texts have no words.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    texts = pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, texts, nothing))
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if offsets[0] == offsets[-1]:
+        return np.zeros(0, np.int64), [], np.zeros(len(texts) + 1, np.int64)
+    letters = np.frombuffer(data, np.uint8)[:offsets[-1]]
+    visible = (letters > 32) & (letters < 127)
+    visible[1:] |= (letters[:-1] >= 0xC3) & (letters[:-1] <= 0xDF)  # ends a character of U+00C0 to U+07FF
+    begins = letters == 32
+    begins[1:] &= visible[:-1]
+    begins[offsets[1:][np.diff(offsets) > 0] - 1] = False
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    at = np.append(np.flatnonzero(begins), len(letters))
+    coded = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), data).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist(), np.searchsorted(at, offsets)
+
+
+def _gather(values: np.ndarray, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The lists values[at[r]:at[r + 1]] of all ``rows``, one after another."""
+    sizes = np.diff(at)[rows]
+    return values[np.arange(sizes.sum()) + np.repeat(at[rows] - np.cumsum(sizes) + sizes, sizes)]
+
+
+def _sum_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(values))[bounds])
 
 
 @functools.lru_cache(1)
@@ -206,65 +237,69 @@ def align_tokens(docs: DataFrame, files: tuple[bytes, bytes], text_col: str = "t
     def run(batches):
         pair = _open(*files)
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for begin, end in _blocks(texts):
-                found = [[[np.zeros(0, np.int64)] for _ in names] for _ in range(begin, end)]
-                failed = set()
-                for part in pair.align(texts[begin:end]):
-                    failed.update(part.text[~part.whole].tolist())
-                    for number, a, b in zip(part.text.tolist(), part.group_at, part.group_at[1:]):
-                        row = found[number]
-                        for side, (ids, at) in enumerate(((part.first, part.first_at), (part.second, part.second_at))):
-                            before = sum(map(len, row[side]))
-                            row[side].append(ids[at[a]:at[b]])
-                            row[2 + side].append(at[a + 1:b + 1] - at[a] + before)
-                lists = [_lists([np.concatenate(row[k][:1] if i in failed else row[k]) for i, row in enumerate(found)], pa.int32())
-                         for k in range(4)]
-                kept = batch.slice(begin, end - begin).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*kept, *lists], [*batch.schema.names[:-1], *names])
+            for part in _blocks(batch):
+                code, different, text_at = _words(part.columns[-1])
+                words = pair.align(different)
+                spelled = _sum_between(~words.whole[code], text_at) == 0
+                keep = np.repeat(spelled, np.diff(text_at))
+                code, text_at = code[keep], np.append(0, np.cumsum(np.diff(text_at) * spelled))
+                lists = []
+                for ids, at in ((words.first, words.first_at), (words.second, words.second_at)):
+                    word_at = at[words.group_at]
+                    lists.append(_lists(_gather(ids, word_at, code), _sum_between(np.diff(word_at)[code], text_at)))
+                for at in (words.first_at, words.second_at):
+                    groups = _sum_between(np.diff(words.group_at)[code], text_at)
+                    ends = np.append(0, np.cumsum(_gather(np.diff(at), words.group_at, code)))
+                    lists.append(_lists(ends[1:] - np.repeat(ends[np.cumsum(groups) - groups], groups), groups))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], [*batch.schema.names[:-1], *names])
 
     kept = docs.drop(*names)
     schema = kept.select("*", *(F.array(F.lit(0)).alias(n) for n in names)).schema
     return docs.select(*(F.col(f"`{c}`") for c in kept.columns), F.col(text_col).alias("__input")).mapInArrow(run, schema)
 
 
-def _blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about BLOCK_CHARS characters each."""
-    begin = size = 0
-    for number, text in enumerate(texts):
-        size += len(text or "")
-        if size >= BLOCK_CHARS or number == len(texts) - 1:
-            yield begin, number + 1
-            begin, size = number + 1, 0
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType = pa.int32()) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, kind))
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose texts, in the last column, have about BLOCK_BYTES together."""
+    size = np.cumsum(pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy().astype(np.int64))
+    begin = 0
+    while begin < len(batch):
+        end = int(np.searchsorted(size, (size[begin - 1] if begin else 0) + BLOCK_BYTES)) + 1
+        yield batch.slice(begin, end - begin)
+        begin = end
 
 
 _COUNTS = ["first_tokens", "second_tokens", "groups", "links"]
 
 
-def _measure(pair: TokenizerPair, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+def _measure(pair: TokenizerPair, texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Counts and digest of each text; then text, pair and number of links of each different pair in a text."""
-    counts = np.zeros((len(texts), 4), np.int64)
-    failed = np.zeros(len(texts), bool)
-    digests = {}
-    keys = [np.zeros(0, np.int64)]
-    pairs = len(pair.bytes[0]) * len(pair.bytes[1])
-    for part in pair.align(texts):
-        failed[part.text[~part.whole]] = True
-        np.add.at(counts, part.text, _sizes(part))
-        data, bounds = pair.written(part)
-        for number, a, b in zip(part.text.tolist(), bounds, bounds[1:]):
-            if number in digests:
-                digests[number].update(data[a:b])
-            elif b > a:
-                digests[number] = hashlib.sha256(data[a + 1:b])  # no sign before the first group
-        text, found = pair.links(part)
-        keys.append(text * pairs + found)
-    key, times = np.unique(np.concatenate(keys), return_counts=True)
-    text, found = np.divmod(key, pairs)
-    counts[failed] = 0
-    good = ~failed[text]
-    written = ["" if failed[i] or i not in digests else digests[i].hexdigest() for i in range(len(texts))]
-    return counts, written, text[good], found[good], times[good]
+    code, different, text_at = _words(texts)
+    words = pair.align(different)
+    sizes = _sizes(words)
+    spelled = _sum_between(~words.whole[code], text_at) == 0
+    counts = np.stack([_sum_between(column[code], text_at) * spelled for column in sizes.T], axis=1)
+    written = [""] * len(texts)
+    if len(code):
+        _, offsets, data = pair.written(words).take(pa.array(code)).buffers()
+        bounds, data = np.frombuffer(offsets, np.int64)[text_at].tolist(), memoryview(data or b"")
+        for number in np.flatnonzero(counts[:, 0]).tolist():
+            written[number] = hashlib.sha256(data[bounds[number] + 1:bounds[number + 1]]).hexdigest()  # no sign at the start
+
+    text = np.repeat(np.arange(len(texts)), np.diff(text_at))
+    used = spelled[text]
+    key, times = np.unique(text[used] * len(different) + code[used], return_counts=True)
+    text, code = np.divmod(key, max(len(different), 1))
+    link_at, pairs = np.append(0, np.cumsum(sizes[:, 3])), len(pair.bytes[0]) * len(pair.bytes[1])
+    key = np.repeat(text * pairs, sizes[code, 3]) + _gather(pair.links(words), link_at, code)
+    order = np.argsort(key, kind="stable")
+    key, times = key[order], np.repeat(times, sizes[code, 3])[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    text, found = np.divmod(key[first], pairs)
+    return counts, written, text, found, np.add.reduceat(times, first) if len(first) else times
 
 
 def score_links(docs: DataFrame, files: tuple[bytes, bytes], text_col: str = "text") -> DataFrame:
@@ -284,16 +319,16 @@ def score_links(docs: DataFrame, files: tuple[bytes, bytes], text_col: str = "te
     def measure(batches):
         pair, number = _open(*files), TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for begin, end in _blocks(texts):
-                counts, written, text, found, times = _measure(pair, texts[begin:end])
+            for part in _blocks(batch):
+                counts, written, text, found, times = _measure(pair, part.columns[-1])
                 different, place = np.unique(found, return_inverse=True)
-                row = pa.StructArray.from_arrays([*batch.slice(begin, end - begin).columns[:-1], *map(pa.array, counts.T), pa.array(written)], names)
+                row = pa.StructArray.from_arrays([*part.columns[:-1], *map(pa.array, counts.T), pa.array(written)], names)
+                ends = np.searchsorted(text, np.arange(1, len(part) + 1))
+                lists = ((ends, pa.int32()), (place, pa.int32()), (times, pa.int32()), (different, pa.int64()),
+                         (np.bincount(place, minlength=len(different)), pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(row)], pa.int32()), row),
-                     _lists([np.searchsorted(text, np.arange(1, len(row) + 1))], pa.int32()), _lists([place], pa.int32()),
-                     _lists([times], pa.int32()), _lists([different], pa.int64()),
-                     _lists([np.bincount(place, minlength=len(different))], pa.int32())],
+                     *(_lists(values, [len(values)], kind) for values, kind in lists)],
                     ["block", "rows", "ends", "place", "times", "pairs", "docs"])
                 number += 1
 

@@ -169,7 +169,7 @@ def _groups(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
     for number, text in enumerate(texts):
         at, text = 0, text or ""
         while at < len(text) or at == 0:
-            end = at + GROUP_CHARS
+            end = min(at + GROUP_CHARS, len(text))
             if end < len(text):
                 space = regex.compile(r"\s").search(text, end)
                 end = space.start() if space else len(text)

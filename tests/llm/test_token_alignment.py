@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -41,9 +41,9 @@ def brute(texts):
             rows.append(([], [], [], []))
             continue
         sa, sb = map(spans, parts)
-        cuts = sorted({e for _, e in sa} & {e for _, e in sb})
-        groups = [([i for i, (_, e) in zip(a, sa) if low < e <= high], [i for i, (_, e) in zip(b, sb) if low < e <= high])
-                  for low, high in zip([0, *cuts], cuts)]
+        cuts = {e for _, e in sa} & {e for _, e in sb}
+        first_cuts, second_cuts = ([0, *(i + 1 for i, (_, e) in enumerate(side) if e in cuts)] for side in (sa, sb))
+        groups = [(a[p:q], b[r:s]) for p, q, r, s in zip(first_cuts, first_cuts[1:], second_cuts, second_cuts[1:])]
         links, k = [], 0
         for i, (start, end) in zip(a, sa):
             while sb[k][1] <= start:
@@ -65,13 +65,6 @@ def brute(texts):
     return rows, out
 
 
-@pytest.fixture(params=[False, True], ids=["whole", "cut into many parts"])
-def sizes(request, monkeypatch):
-    if request.param:
-        for name, size in (("PART_CHARS", 5), ("SLICE_CHARS", 11), ("BLOCK_CHARS", 40)):
-            monkeypatch.setattr(token_alignment, name, size)
-
-
 def test_common_ends_are_those_of_the_intersection():
     rng = np.random.default_rng(3)
     for size in [1, 2, 3, 10, 1000] * 20:
@@ -80,7 +73,7 @@ def test_common_ends_are_those_of_the_intersection():
     assert len(common_ends(np.zeros(0), np.zeros(0))) == 0
 
 
-def test_odd_texts_equal_brute_force(spark, sizes):
+def test_odd_texts_equal_brute_force(spark):
     """The columns groups and rows stand for columns that a table already has."""
     rng = random.Random(5)
     texts = ODD + ["".join(rng.choice([*"abcdeAB st  \n.,19", *"éß日🙂 "]) for _ in range(rng.randrange(60))) for _ in range(60)]
@@ -106,3 +99,10 @@ def test_documents_equal_brute_force(spark, data_dir):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "text string, links long")
     assert score_links(df, load_files()).count() == align_tokens(df, load_files()).count() == 0
+
+
+def test_blocks_hold_all_rows(monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 10)
+    batch = pa.RecordBatch.from_pydict({"text": ["abc", None, "", "x" * 30, "de", "f" * 8, "g"]})
+    blocks = [b.column(0).to_pylist() for b in token_alignment._blocks(batch)]
+    assert sum(blocks, []) == batch.column(0).to_pylist() and len(blocks) > 2
