@@ -19,6 +19,11 @@ from pyspark.sql import types as T
 
 from tabscope.session import shared_dir
 
+#: The sketch of a group is off by at most this share of its values: 1 / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10_000
+#: Groups of up to this many values are put in order whole.
+WHOLE_GROUP = 100_000
+
 _PID = "_slice_pid"
 _W = "_slice_weight"
 _LOCAL = "_slice_before"
@@ -101,42 +106,42 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(lo == hi, lo).when(t >= 0.5, hi - diff * (F.lit(1.0) - t)).otherwise(lo + diff * t)
 
 
-def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: list[float], weight_col: str | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
     """Exact quantiles per group with linear interpolation at (n-1)p.
 
-    ``df`` holds one row per value (or per distinct value with ``weight_col``
-    giving its multiplicity); null values are ignored. Returns one row per
-    group with ``n`` and one column ``q_<i>`` per probability, in order.
+    Null values are ignored. Returns one row per group with ``n`` and one column
+    ``q_<i>`` per probability, in order.
+
+    A sketch first narrows each quantile to a range that is sure to hold it: three times
+    the sketch's largest error on either side. Then the values below the range are counted
+    and only those inside it, under a thousandth of a large group, are put in order. Groups
+    of up to WHOLE_GROUP values skip the narrowing.
     """
-    vals = df.where(F.col(value_col).isNotNull())
-    if weight_col is None:
-        # collapse repeats first: the ranking pass then moves distinct values only
-        vals = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-        weight_col = "_cnt"
-    ranked = running_total(vals.select(*group_cols, value_col, weight_col), group_cols,
-                           [value_col], weight=F.col(weight_col), before_col="_before",
-                           total_col="_n")
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
+    margin = 3 / SKETCH_ACCURACY
+    edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    ranges = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, SKETCH_ACCURACY).alias("_edges"))
+    whole = F.col("n") <= WHOLE_GROUP
+    inside = []
+    for i in range(len(probs)):
+        below, above = (F.col("_v") < F.col("_edges")[2 * i]), (F.col("_v") > F.col("_edges")[2 * i + 1])
+        # values below the range keep only their number
+        inside.append(F.when(whole | ~above, F.struct(F.lit(i).alias("i"), F.when(whole | ~below, F.col("_v")).alias("v"))))
+    counted = (vals.join(ranges, group_cols).select(*group_cols, "n", F.explode(F.array(*inside)).alias("_at"))
+               .where(F.col("_at").isNotNull())
+               .groupBy(*group_cols, "n", F.col("_at.i").alias("_i"), F.col("_at.v").alias("_v")).agg(F.count(F.lit(1)).alias("_count")))
+    upto = F.sum("_count").over(Window.partitionBy(*group_cols, "_i").orderBy(F.asc_nulls_first("_v")))
+    ranked = counted.withColumn("_upto", upto)
     picks = []
     for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            hit = (F.col("_before") <= r) & (r < F.col("_before") + F.col(weight_col))
-            picks.append(F.when(hit, F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"),
-                                              F.col(value_col).cast("double").alias("v"))))
-    hits = (ranked
-            .select(*group_cols, "_n", F.explode(F.array(*picks)).alias("h"))
-            .where(F.col("h").isNotNull()))
-    aggs = []
-    for i, p in enumerate(probs):
-        lo = F.max(F.when((F.col("h.i") == i) & (F.col("h.side") == "lo"), F.col("h.v")))
-        hi = F.max(F.when((F.col("h.i") == i) & (F.col("h.side") == "hi"), F.col("h.v")))
-        aggs += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-    per_group = hits.groupBy(*group_cols).agg(F.first("_n").alias("n"), *aggs)
-    cols = [*group_cols, "n"]
+        place = (F.col("n") - 1) * F.lit(float(p))
+        for side, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            hit = (F.col("_i") == i) & (F.col("_upto") - F.col("_count") <= rank) & (rank < F.col("_upto"))
+            picks.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{side}{i}"))
+    found = ranked.groupBy(*group_cols, "n").agg(*picks)
+    quantiles = []
     for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        t = pos - F.floor(pos)
-        per_group = per_group.withColumn(f"q_{i}", _lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), t))
-        cols.append(f"q_{i}")
-    return per_group.select(*cols)
+        place = (F.col("n") - 1) * F.lit(float(p))
+        quantiles.append(_lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), place - F.floor(place)).alias(f"q_{i}"))
+    return found.select(*group_cols, "n", *quantiles)

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tabscope.operators import ranking
 from tabscope.operators.ranking import exact_quantiles, running_total
 
 
@@ -20,6 +21,21 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         assert np.allclose([row["q_0"], row["q_1"], row["q_2"]], want, rtol=0, atol=1e-9)
 
 
+def test_quantiles_of_narrowed_groups_match_numpy(spark, monkeypatch):
+    """Groups are narrowed here from 1,000 values on, with a sketch coarse enough to matter."""
+    monkeypatch.setattr(ranking, "WHOLE_GROUP", 1000)
+    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 100)
+    rng = np.random.default_rng(9)
+    parts = {1: rng.normal(0, 1, 30_000), 2: np.repeat([1.0, 2.0], [5000, 5000]), 3: rng.integers(0, 5, 7001).astype(float),
+             4: np.full(2000, 3.5), 5: rng.normal(0, 1, 1000), 6: np.exp(rng.normal(0, 9, 20_001))}
+    pdf = pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in parts.items()])
+    probs = [0.0, 0.01, 0.25, 0.5, 0.999, 1.0]
+    rows = exact_quantiles(spark.createDataFrame(pdf).repartition(9), ["g"], "v", probs).collect()
+    assert len(rows) == len(parts)
+    for row in rows:
+        assert [row[f"q_{i}"] for i in range(len(probs))] == np.quantile(parts[row.g], probs).tolist()
+
+
 def test_quantiles_single_value_and_nulls(spark):
     df = spark.createDataFrame([(1, 3.0), (1, None), (2, None)], "g int, v double")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
