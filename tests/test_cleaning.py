@@ -89,3 +89,40 @@ def test_advice_thresholds(spark):
     assert got[3][0] == "kept" and got[5][0] == "kept"
     assert got[4] == ("drop_to_fill", "fill_missing", "median")
     assert got[6][0] == "removed" and got[7][0] == "removed"
+
+
+def _convert(spark, values, dtype, kind="string"):
+    """Values after one conversion of column x, then the step's outcome and the logical type."""
+    data = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], f"k int, row_no int, x {kind}")
+    work, state, log = execute(data, _steps(spark, [(1, 1, "convert_type", "x", (None, None, dtype, None))]), ["k"], ["x"])
+    return [r.x for r in work.orderBy("row_no").collect()], log.first().outcome, state.first().dtypes["x"]
+
+
+def test_conversions_of_text_and_numbers(spark):
+    assert _convert(spark, ["9007199254740993", " 7 ", "x", None], "int64") == (["9007199254740993", "7", None, None], "converted", "bigint")
+    assert _convert(spark, ["a", "", None], "bool") == (["true", "false", None], "converted", "boolean")
+    assert _convert(spark, [2.5, 0.0, None], "bool", "double") == ([1.0, 0.0, None], "converted", "boolean")
+    assert _convert(spark, [0.1, None], "float32", "double")[0][0] == 0.10000000149011612
+    assert _convert(spark, ["1", "x"], "float32") == (["1", "x"], "not_numeric", "string")
+    assert _convert(spark, [127.0, 128.0], "int8", "double")[1] == "out_of_range"
+    assert _convert(spark, ["1"], "date")[1] == "unknown_parameter"
+
+
+def test_a_dropped_column_is_gone_for_later_steps(spark):
+    data = spark.createDataFrame([(1, 1, 5.0, "a"), (1, 2, None, "b"), (2, 1, None, "c"), (3, 1, 1.0, "d")],
+                                 "k int, row_no int, x double, t string")
+    none = (None, None, None, None)
+    steps = _steps(spark, [(1, 1, "drop_column", "x", none), (1, 2, "drop_na_rows", "x", none), (1, 3, "fillna_mode", "x", none),
+                           (2, 1, "drop_na_rows", "x", none), (2, 2, "fillna_mean", "x", none), (9, 1, "drop_duplicates", "", none)])
+    work, state, log = execute(data, steps, ["k"], ["x", "t"])
+    assert sorted(tuple(r) for r in work.select("k", "x", "t").collect()) == [(1, None, "a"), (1, None, "b"), (3, 1.0, "d")]
+    assert {r.k: r.dropped for r in state.collect()} == {1: ["x"], 2: [], 3: []}
+    found = {(r.k, r.step_no): (r.outcome, r.rows_before, r.rows_after) for r in log.collect()}
+    assert found == {(1, 1): ("column_dropped", 2, 2), (1, 2): ("unknown_column", 2, 2), (1, 3): ("unknown_column", 2, 2),
+                     (2, 1): ("rows_dropped", 1, 0), (2, 2): ("nothing_missing", 0, 0), (9, 1): ("deduplicated", 0, 0)}
+
+
+def test_no_steps_leave_everything(spark):
+    data = spark.createDataFrame([(1, 1, 5.0)], "k int, row_no int, x double")
+    work, state, log = execute(data, _steps(spark, []), ["k"], ["x"])
+    assert (work.count(), state.first().dtypes, log.count()) == (1, {"x": "double"}, 0)
