@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabscope.functions.values import clean_number
 from tabscope.session import new_work_path
+from tabscope.sources import csv_files as CF
 from tabscope.sources import csv_lines as CL
 from tabscope.sources import export as EX
 from tabscope.tables import SHEET_DATA_COLUMNS, SHEET_KEY, read_table, sheet_rows
@@ -46,6 +47,19 @@ def infer_upload_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.infer_types(parsed["cells"], parsed["headers"], SHEET_KEY)
 
 
+def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the CSV files in the ``upload_id=<id>`` folders below ``folder``, with its column's type.
+
+    Writes three tables below the shared folder: the typed cells, the quarantined over-long
+    lines with file and position, and the columns, types and row count of each file. Returns
+    the cells as written.
+    """
+    out = new_work_path(spark, "load_csv_files")
+    for name, table in CF.load_typed_cells(spark, folder, SHEET_KEY).items():
+        table.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/cells")
+
+
 def to_int(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every CSV cell as a whole number; one fractional value fails its column."""
     return CL.to_int_cells(_parsed(spark, base_dir)["cells"], SHEET_KEY)
