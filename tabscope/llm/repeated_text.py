@@ -31,7 +31,7 @@ WIDE = 300
 #: Suffixes of about this many bytes are sorted at once.
 SORT_BYTES = 1 << 15
 #: Windows per task of a split group, on average.
-SPLIT_WINDOWS = 2_000_000
+SPLIT_WINDOWS = 250_000
 #: Bytes that stand for a word where passages are measured in words.
 CODE_BYTES = 6
 
@@ -214,11 +214,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     partly = (narrow.union(split).where("size(runs) > 0").groupBy("content")
               .agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
-    marks = (shared.select("content", "times").join(partly, "content", "left")
+    marks = (shared.select("anchor", "content", "times").join(partly, "content", "left")
              .where("times > 1 or runs is not null")
-             .select("content", F.when(F.col("times") == 1, F.col("runs")).alias("runs"))
+             .select("anchor", "content", F.when(F.col("times") == 1, F.col("runs")).alias("runs"))
              .checkpoint())  # joined alone, a passage of very many documents can be split over tasks
-    return (found.join(marks, "content")
+    return (found.join(marks, ["anchor", "content"])
             .select("key", "digest", F.coalesce(
                 F.transform("runs", lambda x: x + F.col("start")),
                 F.array("start", F.col("start") + F.col("windows") - 1)).alias("runs"))
@@ -320,6 +320,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What remains of every document without the 400-byte strings that repeat in the corpus."""
+    """What remains of every document without the 400-byte strings that repeat in the corpus.
+
+    ``text`` is the rest as text, with a replacement sign where a cut has split a character.
+    """
     found = remove_repeated(spark.read.parquet(f"{base_dir}/documents.parquet"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -28,6 +28,10 @@ NEAR_WORDS = 5
 #: texts and LEAST_LIFT times as frequent in toxic texts as in others.
 LEXICON_WORDS, LEAST_TEXTS, LEAST_LIFT = 1_000, 3, 5.0
 
+#: At most so many labelled texts of each kind are learned from, drawn by the hash of their ids. Their
+#: ids and labels are sent to every task, so that texts stay where they are read.
+FIT_TEXTS = 20_000
+
 FEATURES = ["insult_rate", "insults", "insult_kinds", "aimed_rate", "capital_rate",
             "exclamation_rate", "punctuation_rate", "obfuscated_rate", "log_words"]
 
@@ -125,13 +129,15 @@ def text_features(docs: DataFrame, lexicon: np.ndarray, id_col: str, text_col: s
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the id, ``score`` from 0 to 1, and ``predicted`` (score of 0.5 or more).
 
-    ``labels(id, toxic)`` names the texts to learn from; ids with several labels
-    count as toxic if one says so, and nulls are ignored. Without labels of both
+    ``labels(id, toxic)`` names the texts to learn from, up to FIT_TEXTS toxic and as many
+    others; ids with several labels count as toxic if one says so, and nulls are ignored. Without labels of both
     kinds every score is the share of toxic labels, or 0. Null and empty texts are
     scored from zero features. Repeated rows are scored alike.
     """
     labels = (labels.where(F.col(id_col).isNotNull() & F.col("toxic").isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
+    drawn = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(FIT_TEXTS) for kind in (0, 1)]
+    labels = F.broadcast(drawn[0].union(drawn[1]).checkpoint())
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(labels, "id")
     lexicon = learn_lexicon(labelled.select("text", "toxic"))
     features = text_features(docs, lexicon, id_col, text_col).checkpoint()
@@ -145,8 +151,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     else:
         trees = GBTClassifier(maxIter=15, maxDepth=3, maxBins=32, stepSize=0.3, seed=3).fit(train.where(~back))
         raw = vector_to_array("probability")[1]
-        isotonic = IsotonicRegression(featuresCol="raw").fit(
-            trees.transform(train.where(back)).select("label", raw.alias("raw")))
+        points = (trees.transform(train.where(back)).groupBy(raw.alias("raw"))
+                  .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")))
+        isotonic = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(points)
         all_rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
         scored = isotonic.transform(trees.transform(all_rows).select("id", raw.alias("raw"))).select(
             "id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
