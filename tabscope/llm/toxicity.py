@@ -166,8 +166,8 @@ def held_out(id_col: str = "doc_id"):
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all columns, that are not predicted toxic; rows without an id stay."""
-    scored = score_toxicity(docs, labels.where(~held_out(id_col)), id_col, text_col)
+    """The rows of ``docs``, with all columns, that are not predicted toxic; rows without an id or any word stay."""
+    scored = score_toxicity(docs.where(F.col(text_col).rlike(r"\S")), labels.where(~held_out(id_col)), id_col, text_col)
     return docs.join(scored.where("predicted = 1").select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
 
 

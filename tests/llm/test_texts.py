@@ -88,6 +88,13 @@ def test_graded_quality(spark):
     assert grades[0] < grades[1] < grades[2] and grades[3:6] == [0, 0, 0] and len(rows) == 3 + len(ODD)
 
 
+def test_texts_without_words_are_never_dropped_as_toxic(spark):
+    """All labelled texts are toxic here, so every text with a word goes."""
+    labels = spark.createDataFrame([(k, 1) for k in range(40)], "doc_id long, toxic int")
+    docs = frame(spark, [*((k, "some words") for k in range(40)), (50, "more"), (51, ""), (52, None), (53, " \n")])
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()} == {51, 52, 53}
+
+
 def test_toxicity(spark):
     """The insults are made up for the test."""
     rows = [(k, prose(ENGLISH + ["you", "blorf", "you"] * (k % 3 == 0), 40, k)) for k in range(240)]
