@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.session import source_work_path
+from tabscope.sources import memory_store as M
 from tabscope.streaming import incremental as I
 from tabscope.tables import SHEET_DATA_COLUMNS, SHEET_KEY, read_table
 
@@ -43,11 +44,13 @@ def stream_reply_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_memory_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Memory entries appended to the store once each as they arrive."""
+    """Memory entries appended once each, as they arrive, to the store that the batch jobs use."""
     work = source_work_path(spark, "stream_memory_append", base_dir)
+    store, job = M.store_path(spark, base_dir), "stream_memory_append"
     entries = _source(spark, base_dir, "memory_entries")
-    I.run_until_caught_up(I.memory_append_stream(entries, f"{work}/store", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/store")
+    I.run_until_caught_up(I.memory_append_stream(entries, store, f"{work}/checkpoint", job))
+    return M.read_entries(spark, store, job).select(
+        "entry_id", "session_id", "entry_type", "stored_at", "text_head", "embedding")
 
 
 def stream_ingest_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ Sources are Parquet folders read as file streams; every job keeps a
 checkpoint so that a stopped job resumes where it left off. Sinks are
 written exactly once:
 
-* append-only results use Spark's file sink, whose commit log makes each
-  micro-batch visible once;
+* memory entries go to the memory store, one run per micro-batch;
 * keyed results maintained in ``update`` mode are written by ``foreachBatch``
   into a per-batch folder (``batch_id=<n>``), overwritten if the batch is
   replayed after a failure; readers take the newest row per key
@@ -22,6 +21,7 @@ from tabscope.functions.values import round_half_up
 from tabscope.operators import replies as R
 from tabscope.operators.profile import _is_missing
 from tabscope.sources import csv_lines as CL
+from tabscope.sources import memory_store as M
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = 1) -> DataFrame:
@@ -82,12 +82,18 @@ def reply_health_stream(replies: DataFrame, out: str, checkpoint: str) -> Stream
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def memory_append_stream(entries: DataFrame, out: str, checkpoint: str,
-                         text_chars: int = 2000) -> StreamingQuery:
-    """Append arriving memory entries to the store once each (file sink)."""
-    rows = entries.select("entry_id", "session_id", "entry_type", "stored_at",
-                          F.substring("text", 1, text_chars).alias("text_head"), "embedding")
-    return (rows.writeStream.outputMode("append").format("parquet").option("path", out)
+def memory_append_stream(entries: DataFrame, store: str, checkpoint: str, job: str) -> StreamingQuery:
+    """Append arriving memory entries to the memory store once each.
+
+    Each micro-batch is a run of its own in the store, named by ``job`` and the batch's
+    number; a batch that is replayed after a failure replaces its earlier attempt.
+    """
+    rows = entries.withColumn("text_head", F.substring("text", 1, M.STORED_TEXT_CHARS))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        M.append_entries(batch, store, f"{job}-{batch_id}")
+
+    return (rows.writeStream.outputMode("append").foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
