@@ -18,6 +18,9 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "nullValue": "", "emptyValue": "", "multiLine": "true", "encoding": "UTF-8"}
 
+# Rows that one CSV file holds, about.
+ROWS_PER_FILE = 1_000_000
+
 
 def _normalised(df: DataFrame, key: str) -> DataFrame:
     """NaN as null and empty text as null: what a reader gets back."""
@@ -34,13 +37,20 @@ def _normalised(df: DataFrame, key: str) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv_folders(df: DataFrame, key: str, path: str) -> None:
-    """One folder ``<key>=<value>`` per dataset; a dataset's rows may span
-    several files, each with the header line."""
+def write_csv_folders(df: DataFrame, key: str, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """One folder ``<key>=<value>`` per dataset, with one file for about every ``rows_per_file`` rows.
+
+    A small dataset gives one file. A large one is dealt over several tasks by the content of
+    its rows, and each of its files has the header line.
+    """
     out = df.select(*[clean_number(qcol(f.name)).alias(f.name)
                       if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else qcol(f.name)
                       for f in df.schema.fields])
-    out.write.partitionBy(key).options(**CSV_OPTIONS).csv(path)
+    files = df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    part = F.pmod(F.xxhash64(*[qcol(c) for c in df.columns]), F.coalesce("_files", F.lit(1)))
+    (out.join(files, F.col(key) == F.col("_key"), "left").withColumn("_part", part)
+     .repartition(key, "_part").drop("_key", "_files", "_part")
+     .write.partitionBy(key).options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv_folders(spark, path: str, schema: T.StructType) -> DataFrame:

@@ -126,3 +126,44 @@ def test_no_steps_leave_everything(spark):
     data = spark.createDataFrame([(1, 1, 5.0)], "k int, row_no int, x double")
     work, state, log = execute(data, _steps(spark, []), ["k"], ["x"])
     assert (work.count(), state.first().dtypes, log.count()) == (1, {"x": "double"}, 0)
+
+
+def test_median_fill_interpolates(spark):
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate([1.0, 2.0, 10.0, 4.0, None, float("nan")])],
+                               "k int, row_no int, x double")
+    got = [(r.x, r.filled) for r in C.fill_missing(df, ["k"], "x", "median").orderBy("row_no").collect()]
+    assert got == [(1.0, False), (2.0, False), (10.0, False), (4.0, False), (3.0, True), (3.0, True)]
+
+
+def test_row_and_column_drops(spark):
+    df = spark.createDataFrame([(1, 1, 1.0), (1, 2, None), (1, 3, float("nan"))], "k int, row_no int, x double")
+    assert [r.row_no for r in C.drop_null_rows(df, "x").collect()] == [1]
+    assert C.drop_column(df, "x").columns == ["k", "row_no"]
+
+
+def test_duplicates_keep_the_first_row_of_each_dataset(spark):
+    rows = [(1, 3, None, "a"), (1, 1, float("nan"), "a"), (1, 2, 1.0, "a"), (1, 4, 1.0, "A"), (1, 5, 1.0, "a"), (2, 9, 1.0, "a")]
+    df = spark.createDataFrame(rows, "k int, row_no int, x double, t string")
+    got = sorted(tuple(r) for r in C.drop_duplicates(df, ["k"], ["x", "t"], "row_no").collect())
+    assert got == [(1, 1, None, "a"), (1, 2, 1.0, "a"), (1, 4, 1.0, "A"), (2, 9, 1.0, "a")]
+
+
+def test_strict_cast_fails_for_the_whole_dataset(spark):
+    df = spark.createDataFrame([(1, 1, 127), (1, 2, None), (2, 1, 5), (2, 2, 128), (3, 1, -128)], "k int, row_no int, x long")
+    out = C.cast_range_check(df, ["k"], "x", -128, 127, "tinyint", "small").orderBy("k", "row_no").collect()
+    assert [(r.small, r.step_ok) for r in out] == [(127, True), (None, True), (None, False), (None, False), (-128, True)]
+
+
+def test_numbers_from_text_and_text_from_numbers(spark):
+    texts = ["1", " 2.5 ", "-.5e1", "1,5", "inf", "nan", "", None, "0x1"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.x for r in df.select("i", C.to_float(F.col("t")).alias("x")).orderBy("i").collect()]
+    assert got == [1.0, 2.5, -5.0] + [None] * 6
+    df = spark.createDataFrame([(1, 4.5), (2, None), (3, float("nan"))], "i int, x double")
+    assert [r.x for r in C.to_text(df, "x").orderBy("i").collect()] == ["4.5", None, None]
+
+
+def test_minmax_scales_each_dataset(spark):
+    df = spark.createDataFrame([(1, 1, -5.0), (1, 2, 0.0), (1, 3, 15.0), (1, 4, None), (2, 1, 1.0), (2, 2, 3.0)],
+                               "k int, row_no int, x double")
+    assert [r.x for r in C.normalize(df, ["k"], "x").orderBy("k", "row_no").collect()] == [0.0, 0.25, 1.0, None, 0.0, 1.0]
