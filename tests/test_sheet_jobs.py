@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from tabscope.jobs import charts, recipes, statistics
+from tabscope.jobs import analysis, charts, recipes, statistics
 from tabscope.tables import SHEET_DATA_COLUMNS
 
 # order_date, product, category, region, sales, quantity, discount, profit, customer_age, rating, note
@@ -27,6 +27,11 @@ def tables(spark):
     specs = [(1, 1, "bar", "product", "sales", "mean"), (1, 2, "bar", "region", "", None), (1, 3, "line", "nope", "sales", None)]
     spark.createDataFrame([(*s, "t") for s in specs], "upload_id long, chart_no int, chart_type string, x string, y string, "
                           "aggregation string, title string").write.parquet(f"{folder}/chart_specs.parquet")
+    none = (None, None, None, None)
+    spark.createDataFrame([(1, 1, "drop_column", "sales", none, "e"), (1, 2, "remove_duplicates", "", none, "e")],
+                          "upload_id long, step_no int, action string, column_name string, params struct<strategy: string, "
+                          "drop: string, dtype: string, method: string>, explanation string") \
+        .write.parquet(f"{folder}/plan_steps.parquet")
     return folder
 
 
@@ -69,3 +74,20 @@ def test_requested_and_automatic_charts(spark, tables):
     assert {c for u, c in found if u == 2} == {100, 101, 102, 201, 202, 300}
     assert found[2, 201] == [("A", 2.0)]
     assert sum(v for _, v in found[2, 100]) == 2
+
+
+def test_charts_avoid_dropped_columns(spark, tables):
+    dropped = spark.createDataFrame([(1, ["region"]), (2, ["sales", "product"])], "upload_id long, dropped array<string>")
+    plan = charts.chart_data(spark, tables, dropped).select("upload_id", "chart_no", "x", "y").distinct().collect()
+    assert sorted(tuple(r) for r in plan) == [
+        (1, 1, "product", "sales"), (2, 100, "quantity", ""), (2, 101, "discount", ""), (2, 102, "profit", ""),
+        (2, 201, "category", "quantity"), (2, 202, "region", "quantity"), (2, 300, "", "")]
+
+
+def test_the_whole_analysis_describes_the_cleaned_rows(spark, tables):
+    report = analysis.analyze_uploads(spark, tables).where("upload_id = 1").collect()
+    part = lambda name: [r for r in report if r.section == name]
+    assert {r.item.split("|")[0] for r in part("charts")} == {"2"}  # the chart of the dropped sales is gone
+    assert {r.item: r.num_value for r in part("cleaning_log") if r.metric == "rows_after"} == {"1": 5.0, "2": 4.0}
+    assert {r.item: r.num_value for r in part("numeric_summary") if r.metric == "mean"}["quantity"] == 2.5
+    assert {r.item for r in part("cleaning_impact") if r.metric == "dropped" and r.num_value} == {"sales"}
