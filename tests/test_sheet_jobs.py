@@ -91,3 +91,9 @@ def test_the_whole_analysis_describes_the_cleaned_rows(spark, tables):
     assert {r.item: r.num_value for r in part("cleaning_log") if r.metric == "rows_after"} == {"1": 5.0, "2": 4.0}
     assert {r.item: r.num_value for r in part("numeric_summary") if r.metric == "mean"}["quantity"] == 2.5
     assert {r.item for r in part("cleaning_impact") if r.metric == "dropped" and r.num_value} == {"sales"}
+
+
+def test_the_report_is_stored_section_by_section(spark, tables):
+    report = analysis.analyze_uploads(spark, tables)
+    assert all("/report.parquet/" in f for f in report.inputFiles())  # nothing is left to plan or run at once
+    assert len({r.section for r in report.select("section").distinct().collect()}) >= 9
