@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tabscope.functions.dates import seconds_between
 from tabscope.operators import replies as R
 from tabscope.operators.ranking import exact_quantiles
-from tabscope.tables import read_table, spread_for_cpu
+from tabscope.tables import read_table, spread_rows
+
+# Recovering the JSON of a reply takes milliseconds, so a task gets few of them.
+REPLIES_PER_TASK = 2_000
 
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, base_dir, "llm_replies"))
+    return spread_rows(read_table(spark, base_dir, "llm_replies"), REPLIES_PER_TASK)
 
 
 def extract_json(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,3 +53,10 @@ def test_missing_required_keys_in_order(spark):
            for r in R.with_missing_keys(R.with_recovered(df)).collect()}
     assert got[1] == (["quality_score", "issues", "corrections"], False)
     assert got[2] == (None, False)
+
+
+def test_heavy_rows_are_spread_over_small_tasks(spark):
+    from tabscope.tables import spread_rows
+    rows = spread_rows(spark.range(0, 1000, 1, 1), 50)
+    sizes = rows.rdd.glom().map(len).collect()
+    assert len(sizes) == 20 and max(sizes) <= 60 and sum(sizes) == 1000
