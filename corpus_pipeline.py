@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from tabscope.llm.decontamination import drop_leaks
 from tabscope.llm.near_duplicates import drop_near_duplicates
-from tabscope.llm.repeated_text import without_repeats
+from tabscope.llm.repeated_text import LONG_PASSAGE, without_repeats
 from tabscope.llm.token_ids import encode, load_model
 from tabscope.llm.toxicity import drop_toxic
 from tabscope.session import new_work_path
 
-#: Passages of over 50 words that occur more than once are removed, however short the words are.
-REPEATED_WORDS = 51
-
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not call toxic."""
@@ -32,7 +29,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that occur more than once."""
-    kept = without_repeats(docs, least_words=REPEATED_WORDS)
+    kept = without_repeats(docs, least_words=LONG_PASSAGE)
     return kept.withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long"))
 
 

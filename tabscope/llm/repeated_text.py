@@ -10,7 +10,7 @@ windows repeat. Groups of very many contexts, as around a phrase that much of th
 corpus shares, are split by window hash over many tasks instead.
 
 Passages of a number of words are found alike, in texts whose words are replaced by
-hashes of equal length.
+hashes of equal length; their windows are compared by hash.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.llm.suffix_array import two_stage_suffix_array
-from tabscope.llm.words import hash_ranges, lists_of, slices, words_of
+from tabscope.llm.words import Slice, hash_ranges, lists_of, slices, words_of
 
 ANCHOR = 64
 #: Anchor groups of more contexts than this are split over tasks by window hash.
@@ -34,6 +34,10 @@ SORT_BYTES = 1 << 15
 SPLIT_WINDOWS = 250_000
 #: Bytes that stand for a word where passages are measured in words.
 CODE_BYTES = 6
+#: Passages of over 50 words are long enough to go wherever they repeat.
+LONG_PASSAGE = 51
+#: Text bytes that are searched for anchors at once: each takes about 100 bytes of memory.
+SEARCH_BYTES = 1 << 18
 
 _LIST = pa.list_(pa.int32())
 
@@ -75,28 +79,48 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.stack([np.append(values[:1], values[cut + 1]), np.append(values[cut], values[-1:])], 1).ravel()
 
 
-def _sorted_repeats(length: int):
-    """Per context, the windows that also occur in another context of its anchor, by suffix sorting."""
-
-    def repeats(block: list[bytes]) -> list[np.ndarray]:
-        data = b"".join(block)
-        ends = np.cumsum([len(c) for c in block])
-        order = np.array(two_stage_suffix_array(data, length))
-        owner = np.searchsorted(ends, order, "right")
-        whole = order + length <= ends[owner]  # the others run into the next context
-        order, owner = order[whole], owner[whole]
-        places = order.tolist()
-        equal = np.array([data[a:a + length] == data[b:b + length] for a, b in zip(places, places[1:])], bool)
-        hit = np.append(equal, False) | np.append(False, equal)
-        order, owner = np.sort(order[hit]), np.sort(owner[hit])
-        starts = ends - [len(c) for c in block]
-        edges = np.searchsorted(owner, np.arange(len(block) + 1))
-        return [_runs(order[a:b] - starts[k]) if b > a else np.zeros(0, np.int64)
-                for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+def _sorted_repeats(block: list[bytes], length: int) -> list[np.ndarray]:
+    """Per context, the runs of windows that occur more than once in the block, by suffix sorting."""
+    data = b"".join(block)
+    ends = np.cumsum([len(c) for c in block])
+    order = np.array(two_stage_suffix_array(data, length))
+    owner = np.searchsorted(ends, order, "right")
+    whole = order + length <= ends[owner]  # the others run into the next context
+    order, owner = order[whole], owner[whole]
+    places = order.tolist()
+    equal = np.array([data[a:a + length] == data[b:b + length] for a, b in zip(places, places[1:])], bool)
+    hit = np.append(equal, False) | np.append(False, equal)
+    order, owner = np.sort(order[hit]), np.sort(owner[hit])
+    starts = ends - [len(c) for c in block]
+    edges = np.searchsorted(owner, np.arange(len(block) + 1))
+    return [_runs(order[a:b] - starts[k]) if b > a else np.zeros(0, np.int64)
+            for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+
+
+def _window_hashes(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of contexts laid end to end: context number, offset in it and hash of every window."""
+    windows = np.diff(bounds) - length + 1
+    owner = np.repeat(np.arange(len(windows)), windows)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = bounds[owner] + offset
+    return owner, offset, hash_ranges(data, start, start + length)
+
+
+def _hashed_repeats(block: list[bytes], length: int) -> list[np.ndarray]:
+    """What _sorted_repeats finds, by window hashes."""
+    bounds = np.cumsum([0, *(len(c) for c in block)])
+    owner, offset, value = _window_hashes(np.frombuffer(b"".join(block), np.uint8), bounds, length)
+    _, back, count = np.unique(value, return_inverse=True, return_counts=True)
+    hit = count[back] > 1
+    return [_runs(x) for x in np.split(offset[hit], np.searchsorted(owner[hit], np.arange(1, len(block))))]
+
+
+def _search_groups(repeats, length: int):
+    """Per context, the windows that also occur in another context of its anchor, as ``repeats`` finds them."""
 
     def search(batches):
         def done():
-            found = repeats([c for _, c in held])
+            found = repeats([c for _, c in held], length)
             return pa.RecordBatch.from_arrays(
                 [pa.array([h for h, _ in held], pa.int64()), lists_of(found, pa.int32())], ["content", "runs"])
 
@@ -122,11 +146,7 @@ def _hash_windows(length: int, buckets: int):
         for batch in batches:
             for part in slices(batch.column(1)):
                 content = np.asarray(batch.column(0))[part.first:part.first + len(part.bounds) - 1]
-                windows = np.diff(part.bounds) - length + 1
-                owner = np.repeat(np.arange(len(windows)), windows)
-                offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-                start = part.bounds[owner] + offset
-                value = hash_ranges(part.data, start, start + length)
+                owner, offset, value = _window_hashes(part.data, part.bounds, length)
                 bucket = (value % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -165,15 +185,27 @@ def _match_windows(batches):
         yield done()
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def _coded(part: Slice) -> Slice:
+    """The texts with CODE_BYTES of its hash for each word and nothing between them."""
+    words = words_of(part)
+    codes = hash_ranges(part.data, words.start, words.end).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+    return Slice(part.first, codes.ravel(), np.searchsorted(words.text, np.arange(len(part.bounds))) * CODE_BYTES)
+
+
+def repeated_spans(docs: DataFrame, length: int, coded: bool = False) -> DataFrame:
     """Per text with repeats (key, digest): flat list of first and last start of its repeated windows.
 
-    ``docs`` has key, digest and text, as bytes; the first two name a text.
+    ``docs`` has key, digest and text, as bytes; the first two name a text. With ``coded``,
+    windows are ``length`` bytes of the texts' word codes.
     """
 
+    def parts(column):
+        for part in slices(column, SEARCH_BYTES):
+            yield _coded(part) if coded else part
+
     def contexts(batches):
         for batch in batches:
-            for part in slices(batch.column(2)):
+            for part in parts(batch.column(2)):
                 text, start, windows, anchor, content = find_contexts(part.data, part.bounds, length)
                 owner = pa.array(part.first + text)
                 yield pa.RecordBatch.from_arrays(
@@ -184,10 +216,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             out = []
-            for text, needs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = text or b""
-                out += [(n["anchor"], n["content"], n["wide"], data[n["start"]:n["start"] + n["windows"] + length - 1])
-                        for n in needs]
+            for part in parts(batch.column(0)):
+                needs = batch.column(1).slice(part.first, len(part.bounds) - 1).to_pylist()
+                for begin, wanted in zip(part.bounds.tolist(), needs):
+                    for n in wanted:
+                        at = begin + n["start"]
+                        out.append((n["anchor"], n["content"], n["wide"],
+                                    part.data[at:at + n["windows"] + length - 1].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in out], kind) for k, kind in
                  enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.binary()))], ["anchor", "content", "wide", "bytes"])
@@ -205,7 +240,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
              .mapInArrow(cut, "anchor long, content long, wide boolean, bytes binary").checkpoint())
     result = "content long, runs array<int>"
     narrow = (texts.where("not wide").select("anchor", "content", "bytes").repartition("anchor")
-              .sortWithinPartitions("anchor").mapInArrow(_sorted_repeats(length), result))
+              .sortWithinPartitions("anchor").mapInArrow(
+                  _search_groups(_hashed_repeats if coded else _sorted_repeats, length), result))
     windows = texts.where("wide").agg(F.sum(F.length("bytes") - length + 1)).first()[0] or 0
     split = (texts.where("wide").select("content", "bytes")
              .mapInArrow(_hash_windows(length, 1 + windows // SPLIT_WINDOWS),
@@ -225,18 +261,6 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .groupBy("key", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
-def _code_words(batches):
-    """The texts with CODE_BYTES of its hash for each word and nothing between them."""
-    for batch in batches:
-        codes = []
-        for part in slices(batch.column(2)):
-            words = words_of(part)
-            data = hash_ranges(part.data, words.start, words.end).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
-            edges = np.searchsorted(words.text, np.arange(len(part.bounds)))
-            codes += [data[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(codes, pa.binary())], batch.schema.names)
-
-
 def _word_ranges(text: str, runs: list[int], least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the whole words of each run of repeated windows start and end in the text's bytes."""
     words = words_of(next(slices(pa.array([text]))))
@@ -245,37 +269,41 @@ def _word_ranges(text: str, runs: list[int], least_words: int) -> tuple[np.ndarr
     return words.start[first], words.end[last]
 
 
-def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, as_text: bool,
-            least_words: int | None = None) -> DataFrame:
-    """``docs`` without the text column but with n_bytes, n_removed, n_spans and what is kept."""
+def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, least_words: int | None,
+            added: dict[str, str]) -> DataFrame:
+    """``docs`` without the text column but with those of the following that ``added`` names, with their types.
+
+    n_bytes, n_removed, n_spans and kept are of the cut by bytes alone; rest is what the cut by words leaves of kept.
+    """
+
+    def cover(size: int, start, end) -> np.ndarray:
+        steps = np.zeros(size + 1, np.int32)
+        np.add.at(steps, start, 1)
+        np.add.at(steps, end, -1)
+        return np.cumsum(steps)[:-1] > 0
 
     def remove(batches):
         for batch in batches:
-            columns = [], [], [], []
+            columns = {name: [] for name in added}
             for text, runs, word_runs in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
                 data = (text or "").encode()
-                rest, spans = data, 0
-                if runs or word_runs:
-                    cover = np.zeros(len(data) + 1, np.int32)
-                    if runs:
-                        np.add.at(cover, runs[::2], 1)
-                        np.add.at(cover, np.array(runs[1::2]) + length, -1)
-                    if word_runs:
-                        start, end = _word_ranges(text, word_runs, least_words)
-                        np.add.at(cover, start, 1)
-                        np.add.at(cover, end, -1)
-                    gone = np.cumsum(cover)[:-1] > 0
+                kept, gone, spans = data, np.zeros(len(data) if runs or word_runs else 0, bool), 0
+                if runs:
+                    gone = cover(len(data), runs[::2], np.array(runs[1::2]) + length)
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
+                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                rest = kept
+                if word_runs:
+                    gone = gone | cover(len(data), *_word_ranges(text, word_runs, least_words))
                     rest = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                row = len(data), len(data) - len(rest), spans, rest.decode("utf-8", "ignore") if as_text else rest
-                for column, value in zip(columns, row, strict=True):
-                    column.append(value)
+                row = {"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": spans, "kept": kept, "rest": rest}
+                for name, kind in added.items():
+                    columns[name].append(row[name].decode("utf-8", "ignore") if kind == "string" else row[name])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[3:], *(pa.array(c, pa.int64()) for c in columns[:3]),
-                 pa.array(columns[3], pa.string() if as_text else pa.binary())],
-                [*batch.schema.names[3:], *added])
+                [*batch.columns[3:], *(pa.array(columns[name], arrow[kind]) for name, kind in added.items())],
+                [*batch.schema.names[3:], *(f"__{name}" for name in added)])
 
-    added = ["__bytes", "__removed", "__spans", "__kept"]
+    arrow = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     others = [c for c in docs.columns if c != text_col]
     keyed = docs.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("__key"),
                         F.xxhash64(text_col).alias("__digest"), F.col(text_col).alias("__text"), *others)
@@ -285,16 +313,16 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, as_text: b
     if least_words is None:
         spans = spans.withColumn("__word_runs", F.lit(None).cast("array<int>"))
     else:
-        coded = texts.mapInArrow(_code_words, "key string, digest long, text binary")
-        spans = spans.join(repeated_spans(coded, least_words * CODE_BYTES).toDF("__key", "__digest", "__word_runs"),
-                           ["__key", "__digest"], "full")
+        passages = repeated_spans(texts, least_words * CODE_BYTES, coded=True)
+        spans = spans.join(passages.toDF("__key", "__digest", "__word_runs"), ["__key", "__digest"], "full")
     joined = keyed.join(spans, ["__key", "__digest"], "left")
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema),
-              *(f"{c} long" for c in added[:3]), f"__kept {'string' if as_text else 'binary'}"]
+              *(f"__{name} {kind}" for name, kind in added.items())]
     return joined.select("__text", "__runs", "__word_runs", *others).mapInArrow(remove, ", ".join(schema))
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
+                    least_words: int | None = None) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that starts anywhere else in the corpus too.
 
     Texts are taken as UTF-8 bytes, null as empty; strings never cross texts but may
@@ -302,9 +330,14 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row: id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the
     remaining bytes joined. Texts shorter than ``length`` stay whole. Repeated rows are
     repeats of each other, whatever their ids.
+
+    With ``least_words`` (11 or more), a further column ``rest`` has the bytes that remain
+    if all repeated passages of that many words go too, however few bytes they have.
     """
-    return _remove(docs.select(id_col, text_col), id_col, text_col, length, False).toDF(
-        id_col, "n_bytes", "n_removed", "n_spans", "kept")
+    added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
+    if least_words is not None:
+        added["rest"] = "binary"
+    return _remove(docs.select(id_col, text_col), id_col, text_col, length, least_words, added).toDF(id_col, *added)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
@@ -315,15 +348,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     passages of that many words that start anywhere else too, however few bytes they
     have and whatever white space is between their words.
     """
-    return (_remove(docs, id_col, text_col, length, True, least_words)
-            .withColumnRenamed("__kept", text_col).select(docs.columns))
+    return (_remove(docs, id_col, text_col, length, least_words, {"rest": "string"})
+            .withColumnRenamed("__rest", text_col).select(docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that repeat in the corpus.
 
-    ``text`` is the rest as text, with a replacement sign where a cut has split a character.
+    ``text`` also lacks the repeated passages of LONG_PASSAGE words that have fewer bytes. It
+    has a replacement sign where a cut has split a character.
     """
-    found = remove_repeated(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    found = remove_repeated(spark.read.parquet(f"{base_dir}/documents.parquet"), least_words=LONG_PASSAGE)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
-                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+                        F.make_valid_utf8(F.col("rest").cast("string")).alias("text"))

@@ -31,6 +31,8 @@ LEXICON_WORDS, LEAST_TEXTS, LEAST_LIFT = 1_000, 3, 5.0
 #: At most so many labelled texts of each kind are learned from, drawn by the hash of their ids. Their
 #: ids and labels are sent to every task, so that texts stay where they are read.
 FIT_TEXTS = 20_000
+#: Text bytes that are measured at once: each takes about 100 bytes of memory.
+MEASURE_BYTES = 1 << 18
 
 FEATURES = ["insult_rate", "insults", "insult_kinds", "aimed_rate", "capital_rate",
             "exclamation_rate", "punctuation_rate", "obfuscated_rate", "log_words"]
@@ -90,7 +92,7 @@ def text_features(docs: DataFrame, lexicon: np.ndarray, id_col: str, text_col: s
 
     def measure(batches):
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), MEASURE_BYTES):
                 texts = len(part.bounds) - 1
                 plain, words = words_of(part), words_of(part, _NOT_LETTER)
                 total = np.bincount(plain.text, minlength=texts)

@@ -52,8 +52,8 @@ class Slice(NamedTuple):
     bounds: np.ndarray
 
 
-def slices(column: pa.Array) -> Iterator[Slice]:
-    """The texts of a column, in order, in slices of bounded size."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
+    """The texts of a column, in order, in slices of about ``size`` bytes."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
@@ -62,7 +62,7 @@ def slices(column: pa.Array) -> Iterator[Slice]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         end = min(end, len(column))
         yield Slice(at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
         at = end

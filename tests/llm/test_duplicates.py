@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages against brute force."""
 
+import hashlib
 import random
 import re
 
@@ -141,3 +142,22 @@ def test_corpus_drops_repeated_passages_of_over_50_words(spark):
     rest = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, table(spark, texts), "").collect()}
     assert len(short) < 150 < len(fifty) < 400
     assert [rest[k] for k in range(4)] == [t.replace(short, "") for _, t in texts]
+
+
+def test_remaining_text_lacks_long_passages_of_short_words(spark, tmp_path):
+    """Made-up prose: 51 short words repeat, in fewer bytes than the byte strings that are cut."""
+    from tabscope.llm.repeated_text import remove_repeated_passages
+    short = " ".join(f"{k:x}" for k in range(51))
+    texts = [f"é {' '.join(words(70, 10 + k))} {p}" for k, p in enumerate([short, short, "alone"])]
+    table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in remove_repeated_passages(spark, str(tmp_path)).collect()}
+    assert [rows[k].text for k in range(3)] == [t.replace(short, "") for t in texts]
+    assert [(rows[k].n_bytes, rows[k].n_removed, rows[k].n_spans) for k in range(3)] == [(len(t.encode()), 0, 0) for t in texts]
+    assert [rows[k].kept_sha256 for k in range(3)] == [hashlib.sha256(t.encode()).hexdigest() for t in texts]
+
+
+def test_word_windows_by_hash_equal_sorted_ones():
+    from tabscope.llm.repeated_text import _hashed_repeats, _sorted_repeats
+    block = [b"xx" + b"abcdefgh" * 3, b"yabcdefghabz", b"0123456789", b"zabcdefgh"]
+    by_hash, sorted_ = _hashed_repeats(block, 8), _sorted_repeats(block, 8)
+    assert [r.tolist() for r in by_hash] == [r.tolist() for r in sorted_] and by_hash[2].tolist() == []
