@@ -68,3 +68,13 @@ def test_running_total_across_many_small_batches(spark):
     expected = out.groupby("g")["w"].cumsum() - out["w"]
     assert (out["b"].to_numpy() == expected.to_numpy()).all()
     assert (out["n"] == out.groupby("g")["w"].transform("sum")).all()
+
+
+def test_small_groups_need_no_sketch_and_no_copies_of_values(spark, capsys):
+    rows = spark.range(3000).selectExpr("id % 3 AS g", "CAST(id AS double) AS v")
+    found = exact_quantiles(rows, ["g"], "v", [0.25, 0.5])
+    assert {r.g: (r.n, r.q_0, r.q_1) for r in found.collect()} == {
+        g: (1000, 749.25 + g, 1498.5 + g) for g in range(3)}
+    found.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "collect_list" in final and "explode" not in final and "percentile_approx" not in final
