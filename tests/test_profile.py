@@ -84,3 +84,19 @@ def test_awkward_column_names(spark):
 def test_empty_table_has_zero_percentages(spark):
     df = spark.createDataFrame([], "k int, x double")
     assert P.missing_profile(df, ["k"], ["x"]).count() == 0
+
+
+def test_outliers_are_counted_without_grouping_by_value(spark, capsys):
+    import re
+
+    from tabscope.operators.profile import iqr_outliers
+    rows = spark.createDataFrame([(1, float(v), 5.0) for v in [*range(10), 99]] + [(2, None, 1.0), (None, 3.0, 1.0)],
+                                 "id long, a double, b double")
+    quarts = spark.createDataFrame([(1, "a", 2.0, 8.0), (1, "b", 5.0, 5.0), (2, "b", 1.0, 1.0)],
+                                   "id long, column_name string, q_0 double, q_1 double")
+    found = iqr_outliers(rows, ["id"], ["a", "b"], quarts)
+    assert sorted(((r.id or 0, r.column_name, r.q1, r.q3, r.outlier_count) for r in found.collect()), key=str) == sorted([
+        (1, "a", 2.0, 8.0, 1), (1, "b", 5.0, 5.0, 0), (2, "a", None, None, 0), (2, "b", 1.0, 1.0, 0),
+        (0, "a", None, None, 0), (0, "b", None, None, 0)], key=str)
+    found.explain()
+    assert not re.search(r"keys=\[[^]]*\bv#", capsys.readouterr().out)
