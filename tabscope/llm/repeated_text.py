@@ -15,7 +15,7 @@ hashes of equal length; their windows are compared by hash.
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +39,6 @@ LONG_PASSAGE = 51
 #: Text bytes that are searched for anchors at once: each takes about 100 bytes of memory.
 SEARCH_BYTES = 1 << 18
 
-_LIST = pa.list_(pa.int32())
-
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least value of every run of ``width`` values."""
@@ -192,52 +190,59 @@ def _coded(part: Slice) -> Slice:
     return Slice(part.first, codes.ravel(), np.searchsorted(words.text, np.arange(len(part.bounds))) * CODE_BYTES)
 
 
-def repeated_spans(docs: DataFrame, length: int, coded: bool = False) -> DataFrame:
-    """Per text with repeats (key, digest): flat list of first and last start of its repeated windows.
-
-    ``docs`` has key, digest and text, as bytes; the first two name a text. With ``coded``,
-    windows are ``length`` bytes of the texts' word codes.
-    """
-
-    def parts(column):
-        for part in slices(column, SEARCH_BYTES):
-            yield _coded(part) if coded else part
+def _contexts(docs: DataFrame, length: int, coded: bool) -> DataFrame:
+    """(key, digest, start, windows, anchor, content) of every context; kept on disk as lists, one row per text."""
+    lists = ["start", "windows", "anchor", "content"]
 
     def contexts(batches):
         for batch in batches:
-            for part in parts(batch.column(2)):
-                text, start, windows, anchor, content = find_contexts(part.data, part.bounds, length)
-                owner = pa.array(part.first + text)
+            for part in _parts(batch.column(2), coded):
+                text, *found = find_contexts(part.data, part.bounds, length)
+                owners, first = np.unique(text, return_index=True)
+                edges = pa.array(np.append(first, len(text)), pa.int32())
+                taken = pa.array(part.first + owners)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(start, pa.int32()),
-                     pa.array(windows, pa.int32()), pa.array(anchor), pa.array(content)],
-                    ["key", "digest", "start", "windows", "anchor", "content"])
+                    [batch.column(0).take(taken), batch.column(1).take(taken),
+                     *(pa.ListArray.from_arrays(edges, pa.array(x, kind))
+                       for x, kind in zip(found, (pa.int32(), pa.int32(), pa.int64(), pa.int64())))],
+                    ["key", "digest", *lists])
+
+    found = docs.mapInArrow(contexts, "key string, digest long, start array<int>, windows array<int>, "
+                                      "anchor array<long>, content array<long>").checkpoint()
+    return found.select("key", "digest", F.inline(F.arrays_zip(*lists)))
+
+
+def _parts(column: pa.Array, coded: bool):
+    for part in slices(column, SEARCH_BYTES):
+        yield _coded(part) if coded else part
+
+
+def _cut(searches: list[tuple[int, bool]]):
+    """The bytes of the contexts that each search needs of a text."""
 
     def cut(batches):
         for batch in batches:
-            out = []
-            for part in parts(batch.column(0)):
-                needs = batch.column(1).slice(part.first, len(part.bounds) - 1).to_pylist()
-                for begin, wanted in zip(part.bounds.tolist(), needs):
-                    for n in wanted:
-                        at = begin + n["start"]
-                        out.append((n["anchor"], n["content"], n["wide"],
-                                    part.data[at:at + n["windows"] + length - 1].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in out], kind) for k, kind in
-                 enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.binary()))], ["anchor", "content", "wide", "bytes"])
-
-    found = docs.mapInArrow(
-        contexts, "key string, digest long, start int, windows int, anchor long, content long").checkpoint()
-    kinds = found.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "digest", "start", "windows")).alias("at"))
-    groups = kinds.groupBy("anchor").agg(F.count("*").alias("contexts"), F.sum("times").alias("times"))
-    shared = kinds.join(groups.where("times > 1").select("anchor", "contexts"), "anchor").checkpoint()
-
-    needs = (shared.where("contexts > 1").groupBy("at.key", "at.digest").agg(F.collect_list(F.struct(
-        "anchor", "content", (F.col("contexts") > WIDE).alias("wide"), "at.start", "at.windows")).alias("needs")))
-    texts = (docs.join(needs, ["key", "digest"]).select("text", "needs")
-             .mapInArrow(cut, "anchor long, content long, wide boolean, bytes binary").checkpoint())
+            needs = batch.column(1).to_pylist()
+            for search, (length, coded) in enumerate(searches):
+                wanted = [[n for n in of_text if n["search"] == search] for of_text in needs]
+                texts = [i for i, of_text in enumerate(wanted) if of_text]
+                out = []
+                for part in _parts(batch.column(0).take(pa.array(texts, pa.int64())), coded):
+                    for begin, text in zip(part.bounds[:-1].tolist(), texts[part.first:]):
+                        for n in wanted[text]:
+                            at = begin + n["start"]
+                            out.append((search, n["anchor"], n["content"], n["wide"],
+                                        part.data[at:at + n["windows"] + length - 1].tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x[k] for x in out], kind) for k, kind in
+                     enumerate((pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
+                    ["search", "anchor", "content", "wide", "bytes"])
+
+    return cut
+
+
+def _marked_spans(found: DataFrame, shared: DataFrame, texts: DataFrame, length: int, coded: bool) -> DataFrame:
+    """What repeated_spans returns for one search, of its contexts, those with a shared anchor, and the bytes of these."""
     result = "content long, runs array<int>"
     narrow = (texts.where("not wide").select("anchor", "content", "bytes").repartition("anchor")
               .sortWithinPartitions("anchor").mapInArrow(
@@ -261,6 +266,29 @@ def repeated_spans(docs: DataFrame, length: int, coded: bool = False) -> DataFra
             .groupBy("key", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
+def repeated_spans(docs: DataFrame, searches: list[tuple[int, bool]]) -> list[DataFrame]:
+    """Per search and text with repeats (key, digest): flat list of first and last start of its repeated windows.
+
+    ``docs`` has key, digest and text, as bytes; the first two name a text. A search is the length
+    of its windows and whether they are bytes of the texts' word codes. The texts move once for all searches.
+    """
+    found, shared, needs = [], [], []
+    for search, (length, coded) in enumerate(searches):
+        found.append(_contexts(docs, length, coded))
+        kinds = found[-1].groupBy("anchor", "content").agg(
+            F.count("*").alias("times"), F.min(F.struct("key", "digest", "start", "windows")).alias("at"))
+        groups = kinds.groupBy("anchor").agg(F.count("*").alias("contexts"), F.sum("times").alias("times"))
+        shared.append(kinds.join(groups.where("times > 1").select("anchor", "contexts"), "anchor").checkpoint())
+        needs.append(shared[-1].where("contexts > 1").select("at.key", "at.digest", F.struct(
+            F.lit(search).alias("search"), "anchor", "content", (F.col("contexts") > WIDE).alias("wide"),
+            "at.start", "at.windows").alias("need")))
+    needed = reduce(DataFrame.union, needs).groupBy("key", "digest").agg(F.collect_list("need").alias("needs"))
+    texts = (docs.join(needed, ["key", "digest"]).select("text", "needs")
+             .mapInArrow(_cut(searches), "search int, anchor long, content long, wide boolean, bytes binary").checkpoint())
+    return [_marked_spans(found[i], shared[i], texts.where(F.col("search") == i), *search)
+            for i, search in enumerate(searches)]
+
+
 def _word_ranges(text: str, runs: list[int], least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the whole words of each run of repeated windows start and end in the text's bytes."""
     words = words_of(next(slices(pa.array([text]))))
@@ -309,12 +337,13 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, least_word
                         F.xxhash64(text_col).alias("__digest"), F.col(text_col).alias("__text"), *others)
     texts = keyed.select(F.col("__key").alias("key"), F.col("__digest").alias("digest"),
                          F.col("__text").cast("binary").alias("text"))
-    spans = repeated_spans(texts, length).toDF("__key", "__digest", "__runs")
-    if least_words is None:
-        spans = spans.withColumn("__word_runs", F.lit(None).cast("array<int>"))
+    searches = [(length, False)] + ([] if least_words is None else [(least_words * CODE_BYTES, True)])
+    spans, *passages = repeated_spans(texts, searches)
+    spans = spans.toDF("__key", "__digest", "__runs")
+    if passages:
+        spans = spans.join(passages[0].toDF("__key", "__digest", "__word_runs"), ["__key", "__digest"], "full")
     else:
-        passages = repeated_spans(texts, least_words * CODE_BYTES, coded=True)
-        spans = spans.join(passages.toDF("__key", "__digest", "__word_runs"), ["__key", "__digest"], "full")
+        spans = spans.withColumn("__word_runs", F.lit(None).cast("array<int>"))
     joined = keyed.join(spans, ["__key", "__digest"], "left")
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema),
               *(f"__{name} {kind}" for name, kind in added.items())]

@@ -156,6 +156,20 @@ def test_remaining_text_lacks_long_passages_of_short_words(spark, tmp_path):
     assert [rows[k].kept_sha256 for k in range(3)] == [hashlib.sha256(t.encode()).hexdigest() for t in texts]
 
 
+def test_texts_move_once_for_both_searches(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    docs = table(spark, [(k, " ".join(words(200, 100 + k))) for k in range(10)])
+    rows = remove_repeated(docs.mapInArrow(count, docs.schema), least_words=51).collect()
+    assert [r.n_removed for r in rows] == [0] * 10
+    assert seen.value <= 40  # each search reads them, then they meet its finds, and are cut
+
+
 def test_word_windows_by_hash_equal_sorted_ones():
     from tabscope.llm.repeated_text import _hashed_repeats, _sorted_repeats
     block = [b"xx" + b"abcdefgh" * 3, b"yabcdefghabz", b"0123456789", b"zabcdefgh"]
