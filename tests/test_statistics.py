@@ -70,3 +70,19 @@ def test_bar_keeps_ten_most_frequent_labels(spark):
     obs = spark.createDataFrame(rows, "k int, label string, y double")
     got = C.bar_aggregate(obs, ["k"], "label", "y").collect()
     assert len(got) == 10 and "rare" not in {r["label"] for r in got}
+
+
+def test_describe_all_counts_text_values_once(spark, tmp_path):
+    from tabscope.jobs.statistics import describe_all
+    from tabscope.operators.profile import quartiles
+    from tabscope.tables import SHEET_NUMERIC_COLUMNS, SHEET_TEXT_COLUMNS
+    schema = ", ".join(["upload_id long", *(f"{c} double" for c in SHEET_NUMERIC_COLUMNS), *(f"{c} string" for c in SHEET_TEXT_COLUMNS)])
+    rows = [(1, *[float(i)] * 6, "d", v, None, "r", "n") for i, v in enumerate(["b", "b", "a", "a", "c", None])]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    found = describe_all(spark, str(tmp_path))
+    got = {r.stat: (r.num_value, r.text_value) for r in found.where("column_name = 'product'").collect()}
+    assert got == {"count": (5.0, None), "unique": (3.0, None), "top": (None, "a"), "freq": (2.0, None)}
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    sheets = spark.read.parquet(f"{tmp_path}/sheet_rows.parquet")
+    # besides the quartiles: moments, missing values and text values
+    assert scans(found) == scans(quartiles(sheets, ["upload_id"], SHEET_NUMERIC_COLUMNS)) + 3
