@@ -167,3 +167,17 @@ def test_minmax_scales_each_dataset(spark):
     df = spark.createDataFrame([(1, 1, -5.0), (1, 2, 0.0), (1, 3, 15.0), (1, 4, None), (2, 1, 1.0), (2, 2, 3.0)],
                                "k int, row_no int, x double")
     assert [r.x for r in C.normalize(df, ["k"], "x").orderBy("k", "row_no").collect()] == [0.0, 0.25, 1.0, None, 0.0, 1.0]
+
+
+def test_steps_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    data = spark.createDataFrame([(1, 1, 1.0), (1, 2, None)], "k int, row_no int, x double")
+    steps = _steps(spark, [(1, 1, "fill_missing", "x", ("mean", None, None, None))])
+    work, _, _ = execute(data, steps.mapInArrow(count, steps.schema), ["k"], ["x"])
+    assert [r["x"] for r in work.collect()] == [1.0, 1.0] and seen.value == 1
