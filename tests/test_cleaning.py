@@ -181,3 +181,15 @@ def test_steps_are_worked_out_once(spark):
     steps = _steps(spark, [(1, 1, "fill_missing", "x", ("mean", None, None, None))])
     work, _, _ = execute(data, steps.mapInArrow(count, steps.schema), ["k"], ["x"])
     assert [r["x"] for r in work.collect()] == [1.0, 1.0] and seen.value == 1
+
+
+def test_deduplication_stores_the_rows_once(spark):
+    from pathlib import Path
+    from random import Random
+    used = lambda: sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("part-*"))
+    folder = spark.sparkContext.getCheckpointDir()
+    data = spark.createDataFrame([(1, i, "".join(map(chr, Random(i % 900).choices(range(40, 120), k=1000)))) for i in range(1000)], "k int, row_no int, t string")
+    before = used()
+    work, _, _ = execute(data, _steps(spark, [(1, 1, "remove_duplicates", "", (None,) * 4)]), ["k"], ["t"])
+    assert sorted(r["row_no"] for r in work.collect()) == list(range(900))
+    assert used() - before < 1_200_000
