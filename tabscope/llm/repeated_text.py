@@ -190,26 +190,30 @@ def _coded(part: Slice) -> Slice:
     return Slice(part.first, codes.ravel(), np.searchsorted(words.text, np.arange(len(part.bounds))) * CODE_BYTES)
 
 
-def _contexts(docs: DataFrame, length: int, coded: bool) -> DataFrame:
-    """(key, digest, start, windows, anchor, content) of every context; kept on disk as lists, one row per text."""
-    lists = ["start", "windows", "anchor", "content"]
+def _contexts(docs: DataFrame, searches: list[tuple[int, bool]]) -> DataFrame:
+    """The contexts that each search finds, on disk as lists, one row per text: (text, key, digest, start0, windows0...).
+
+    ``text`` is a number that takes less room than key and digest wherever contexts are compared.
+    """
+    kinds = {"start": pa.int32(), "windows": pa.int32(), "anchor": pa.int64(), "content": pa.int64()}
+    names = [f"{name}{search}" for search in range(len(searches)) for name in kinds]
 
     def contexts(batches):
         for batch in batches:
-            for part in _parts(batch.column(2), coded):
-                text, *found = find_contexts(part.data, part.bounds, length)
-                owners, first = np.unique(text, return_index=True)
-                edges = pa.array(np.append(first, len(text)), pa.int32())
-                taken = pa.array(part.first + owners)
+            for part in slices(batch.column(2), SEARCH_BYTES):
+                texts, lists = len(part.bounds) - 1, []
+                for length, coded in searches:
+                    data = _coded(part) if coded else part
+                    text, *found = find_contexts(data.data, data.bounds, length)
+                    edges = pa.array(np.searchsorted(text, np.arange(texts + 1)), pa.int32())
+                    lists += [pa.ListArray.from_arrays(edges, pa.array(x, kind)) for x, kind in zip(found, kinds.values())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(taken), batch.column(1).take(taken),
-                     *(pa.ListArray.from_arrays(edges, pa.array(x, kind))
-                       for x, kind in zip(found, (pa.int32(), pa.int32(), pa.int64(), pa.int64())))],
-                    ["key", "digest", *lists])
+                    [*(batch.column(i).slice(part.first, texts) for i in range(2)), *lists], ["key", "digest", *names])
 
-    found = docs.mapInArrow(contexts, "key string, digest long, start array<int>, windows array<int>, "
-                                      "anchor array<long>, content array<long>").checkpoint()
-    return found.select("key", "digest", F.inline(F.arrays_zip(*lists)))
+    types = ", ".join(f"{name} array<{'int' if name[0] in 'sw' else 'long'}>" for name in names)
+    found = docs.mapInArrow(contexts, f"key string, digest long, {types}")
+    return (found.where(" or ".join(f"size(start{search}) > 0" for search in range(len(searches))))
+            .select(F.monotonically_increasing_id().alias("text"), "*").checkpoint())
 
 
 def _parts(column: pa.Array, coded: bool):
@@ -242,7 +246,7 @@ def _cut(searches: list[tuple[int, bool]]):
 
 
 def _marked_spans(found: DataFrame, shared: DataFrame, texts: DataFrame, length: int, coded: bool) -> DataFrame:
-    """What repeated_spans returns for one search, of its contexts, those with a shared anchor, and the bytes of these."""
+    """(text, runs) of one search, of its contexts with a shared anchor, the different ones, and the bytes of these."""
     result = "content long, runs array<int>"
     narrow = (texts.where("not wide").select("anchor", "content", "bytes").repartition("anchor")
               .sortWithinPartitions("anchor").mapInArrow(
@@ -259,34 +263,41 @@ def _marked_spans(found: DataFrame, shared: DataFrame, texts: DataFrame, length:
              .where("times > 1 or runs is not null")
              .select("anchor", "content", F.when(F.col("times") == 1, F.col("runs")).alias("runs"))
              .checkpoint())  # joined alone, a passage of very many documents can be split over tasks
-    return (found.join(marks, ["anchor", "content"])
-            .select("key", "digest", F.coalesce(
-                F.transform("runs", lambda x: x + F.col("start")),
-                F.array("start", F.col("start") + F.col("windows") - 1)).alias("runs"))
-            .groupBy("key", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    return found.join(marks, ["anchor", "content"]).select("text", F.coalesce(
+        F.transform("runs", lambda x: x + F.col("start")),
+        F.array("start", F.col("start") + F.col("windows") - 1)).alias("runs"))
 
 
-def repeated_spans(docs: DataFrame, searches: list[tuple[int, bool]]) -> list[DataFrame]:
-    """Per search and text with repeats (key, digest): flat list of first and last start of its repeated windows.
+def repeated_spans(docs: DataFrame, searches: list[tuple[int, bool]]) -> DataFrame:
+    """Per text with repeats (key, digest, runs0, runs1...): for each search, the flat list of first and last start
+    of its repeated windows.
 
     ``docs`` has key, digest and text, as bytes; the first two name a text. A search is the length
     of its windows and whether they are bytes of the texts' word codes. The texts move once for all searches.
     """
-    found, shared, needs = [], [], []
-    for search, (length, coded) in enumerate(searches):
-        found.append(_contexts(docs, length, coded))
+    contexts, found, shared, needs = _contexts(docs, searches), [], [], []
+    names = contexts.select("text", "key", "digest")
+    for search in range(len(searches)):
+        lists = [F.col(f"{name}{search}").alias(name) for name in ("start", "windows", "anchor", "content")]
+        every = contexts.select("text", F.inline(F.arrays_zip(*lists)))
+        common = every.groupBy("anchor").count().where("count > 1")  # nothing else can repeat
+        found.append(every.join(common, "anchor", "left_semi").checkpoint())
         kinds = found[-1].groupBy("anchor", "content").agg(
-            F.count("*").alias("times"), F.min(F.struct("key", "digest", "start", "windows")).alias("at"))
-        groups = kinds.groupBy("anchor").agg(F.count("*").alias("contexts"), F.sum("times").alias("times"))
-        shared.append(kinds.join(groups.where("times > 1").select("anchor", "contexts"), "anchor").checkpoint())
-        needs.append(shared[-1].where("contexts > 1").select("at.key", "at.digest", F.struct(
+            F.count("*").alias("times"), F.min(F.struct("text", "start", "windows")).alias("at"))
+        groups = kinds.groupBy("anchor").agg(F.count("*").alias("contexts"))
+        shared.append(kinds.join(groups, "anchor").checkpoint())
+        needs.append(shared[-1].where("contexts > 1").select("at.text", F.struct(
             F.lit(search).alias("search"), "anchor", "content", (F.col("contexts") > WIDE).alias("wide"),
             "at.start", "at.windows").alias("need")))
-    needed = reduce(DataFrame.union, needs).groupBy("key", "digest").agg(F.collect_list("need").alias("needs"))
-    texts = (docs.join(needed, ["key", "digest"]).select("text", "needs")
+    needed = reduce(DataFrame.union, needs).groupBy("text").agg(F.collect_list("need").alias("needs")).join(names, "text")
+    texts = (docs.join(needed.drop("text"), ["key", "digest"]).select("text", "needs")
              .mapInArrow(_cut(searches), "search int, anchor long, content long, wide boolean, bytes binary").checkpoint())
-    return [_marked_spans(found[i], shared[i], texts.where(F.col("search") == i), *search)
-            for i, search in enumerate(searches)]
+    spans = reduce(DataFrame.union, (
+        _marked_spans(found[i], shared[i], texts.where(F.col("search") == i), *search).select("text", F.lit(i).alias("search"), "runs")
+        for i, search in enumerate(searches)))
+    runs = [F.flatten(F.collect_list(F.when(F.col("search") == i, F.col("runs")))).alias(f"runs{i}") for i in range(len(searches))]
+    # Equal texts of one name have equal runs.
+    return spans.groupBy("text").agg(*runs).join(names, "text").drop("text").dropDuplicates(["key", "digest"])
 
 
 def _word_ranges(text: str, runs: list[int], least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -338,12 +349,9 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, length: int, least_word
     texts = keyed.select(F.col("__key").alias("key"), F.col("__digest").alias("digest"),
                          F.col("__text").cast("binary").alias("text"))
     searches = [(length, False)] + ([] if least_words is None else [(least_words * CODE_BYTES, True)])
-    spans, *passages = repeated_spans(texts, searches)
-    spans = spans.toDF("__key", "__digest", "__runs")
-    if passages:
-        spans = spans.join(passages[0].toDF("__key", "__digest", "__word_runs"), ["__key", "__digest"], "full")
-    else:
-        spans = spans.withColumn("__word_runs", F.lit(None).cast("array<int>"))
+    spans = repeated_spans(texts, searches).select(
+        F.col("key").alias("__key"), F.col("digest").alias("__digest"), F.col("runs0").alias("__runs"),
+        (F.lit(None).cast("array<int>") if least_words is None else F.col("runs1")).alias("__word_runs"))
     joined = keyed.join(spans, ["__key", "__digest"], "left")
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema),
               *(f"__{name} {kind}" for name, kind in added.items())]

@@ -170,6 +170,21 @@ def test_texts_move_once_for_both_searches(spark):
     assert seen.value <= 40  # each search reads them, then they meet its finds, and are cut
 
 
+def test_one_reading_of_the_texts_serves_both_searches(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    short = " ".join(f"{k:x}" for k in range(51))
+    texts = [(k, f"{' '.join(words(200, 100 + k))} {short if k < 2 else ''}") for k in range(10)]
+    rows = remove_repeated(table(spark, texts).mapInArrow(count, SCHEMA), least_words=51).collect()
+    assert {r.doc_id: bytes(r.rest).decode() for r in rows} == {k: t.replace(short, "") for k, t in texts}
+    assert read.value <= 30  # for the contexts of both searches, the bytes that these need, and the cut
+
+
 def test_word_windows_by_hash_equal_sorted_ones():
     from tabscope.llm.repeated_text import _hashed_repeats, _sorted_repeats
     block = [b"xx" + b"abcdefgh" * 3, b"yabcdefghabz", b"0123456789", b"zabcdefgh"]
