@@ -50,8 +50,8 @@ def list_items(recovered: DataFrame, list_key: str, keep: list[str]) -> DataFram
     (keep..., item_pos 1-based, item variant)."""
     v = F.try_parse_json(F.col("json"))
     items = F.try_variant_get(v, f"$.{list_key}", "array<variant>")
-    return (recovered.where(F.col("json").isNotNull())
-            .select(*keep, F.posexplode(items).alias("_pos", "item"))
+    # Nothing recovered gives no items. A filter on it would recover the text where it is read, and then once more.
+    return (recovered.select(*keep, F.posexplode(items).alias("_pos", "item"))
             .where(F.schema_of_variant(F.col("item")).startswith("OBJECT"))
             .withColumn("item_pos", (F.col("_pos") + 1).cast("int")).drop("_pos"))
 

@@ -60,3 +60,17 @@ def test_heavy_rows_are_spread_over_small_tasks(spark):
     rows = spread_rows(spark.range(0, 1000, 1, 1), 50)
     sizes = rows.rdd.glom().map(len).collect()
     assert len(sizes) == 20 and max(sizes) <= 60 and sum(sizes) == 1000
+
+
+def test_replies_are_parsed_only_after_they_are_dealt_over_tasks(spark, scratch, capsys):
+    from tabscope.jobs.replies import parse_planner_replies
+    # replies are made up for the test
+    rows = [(1, "planner", '{"cleaning_steps": [{"action": "normalize", "column": "x"}, 3]}'), (2, "planner", "no object"),
+            (3, "insight", '{"cleaning_steps": [{"action": "normalize"}]}'), (4, "planner", None)]
+    spark.createDataFrame([(i, "s", a, t) for i, a, t in rows], "reply_id long, session_id string, agent string, text string") \
+        .write.parquet(f"{scratch}/llm_replies.parquet")
+    steps = parse_planner_replies(spark, scratch)
+    steps.explain()
+    parsed, _, read = capsys.readouterr().out.partition("Exchange")
+    assert "parseJson" in parsed and "agent" in read and "parseJson" not in read
+    assert [(r.reply_id, r.step_pos, r.action, r.column_name, r.params) for r in steps.collect()] == [(1, 1, "normalize", "x", "{}")]
