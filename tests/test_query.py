@@ -1,11 +1,12 @@
 """Saved questions run over their own datasets; those that can't run say why."""
 
 import json
+import time
 
 import duckdb
 
 from tabscope.jobs import analysis
-from tabscope.operators.query import answer_questions
+from tabscope.operators.query import answer_questions, query_table
 
 
 def test_answers_keep_their_order_and_failures_have_reasons(spark, scratch):
@@ -48,3 +49,18 @@ def test_saved_queries_equal_another_engine(spark, data_dir):
         assert len(mine) == len(want)
         for a, b in zip(mine, want):
             assert all(x == y or abs(float(x) - float(y)) < 1e-6 for x, y in zip(a, b))
+
+
+def test_a_known_schema_saves_a_job(spark, scratch):
+    table = spark.range(3).coalesce(1)
+    table.write.parquet(f"{scratch}/table")
+    context = spark.sparkContext
+    context.setJobGroup("known schema", "")
+    try:
+        rows = query_table(spark, f"{scratch}/table", "SELECT id FROM df WHERE id > 0", schema=table.schema).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.id for r in rows] == [1, 2]
+    while not (jobs := context.statusTracker().getJobIdsForGroup("known schema")):
+        time.sleep(0.1)
+    assert len(jobs) == 1
