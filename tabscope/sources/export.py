@@ -67,7 +67,8 @@ def export_and_verify(df: DataFrame, key: str, path: str) -> DataFrame:
                                + [df.schema[key]])
     back = read_csv_folders(df.sparkSession, path, data_schema).select(*df.columns)
     before, after = _normalised(df, key), _normalised(back, key)
-    diff = before.exceptAll(after).unionByName(after.exceptAll(before))
+    both = before.withColumn("_more", F.lit(1)).unionByName(after.withColumn("_more", F.lit(-1)))
+    diff = both.groupBy(*map(qcol, df.columns)).agg(F.sum("_more").alias("_more")).where("_more != 0")
     bad = diff.groupBy(key).agg(F.count(F.lit(1)).alias("_bad"))
     written = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows_written"))
     return written.join(bad, key, "left").select(
