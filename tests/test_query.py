@@ -2,6 +2,7 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
@@ -55,11 +56,13 @@ def test_a_known_schema_saves_a_job(spark, scratch):
     table = spark.range(3).coalesce(1)
     table.write.parquet(f"{scratch}/table")
     context = spark.sparkContext
-    context.setJobGroup("known schema", "")
-    try:
-        rows = query_table(spark, f"{scratch}/table", "SELECT id FROM df WHERE id > 0", schema=table.schema).collect()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+
+    def ask():
+        context.setJobGroup("known schema", "")
+        return query_table(spark, f"{scratch}/table", "SELECT id FROM df WHERE id > 0", schema=table.schema).collect()
+
+    with ThreadPoolExecutor(1) as pool:  # the job group and the query's session stay in its thread
+        rows = pool.submit(ask).result()
     assert [r.id for r in rows] == [1, 2]
     while not (jobs := context.statusTracker().getJobIdsForGroup("known schema")):
         time.sleep(0.1)
